@@ -29,11 +29,18 @@ class LineLayout:
     delimiter: str
     fields: tuple[str, ...]
     integer_fields: tuple[str, ...] = ()
+    # Name for an optional field after ``fields`` read as epoch seconds (NULL if absent).
+    epoch_field: str | None = None
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.fields + ((self.epoch_field,) if self.epoch_field else ())
 
 
 STUDENTS = LineLayout("student_lines", ",", ("id", "name"))
 MARKS = LineLayout("mark_lines", ",", ("id", "assign_1", "assign_2"), ("assign_1", "assign_2"))
-RATINGS = LineLayout("rating_lines", "::", ("user_id", "item", "rating"), ("rating",))
+RATINGS = LineLayout("rating_lines", "::", ("user_id", "item", "rating"), ("rating",),
+                     epoch_field="rated_at")
 EDGES = LineLayout("edge_lines", ",", ("src", "dst", "weight"), ("weight",))
 
 LAYOUTS = {layout.source: layout for layout in (STUDENTS, MARKS, RATINGS, EDGES)}
@@ -47,8 +54,9 @@ def parse_lines(raw: DataFrame, layout: LineLayout, line_col: str = "line") -> D
     for i, name in enumerate(layout.fields):
         text = F.get(F.col(parts), i)
         typed.append((int32(text) if name in layout.integer_fields else text).alias(name))
-    if layout is RATINGS or layout.source == RATINGS.source:
-        typed.append(epoch_seconds(F.get(F.col(parts), 3)).alias("rated_at"))
+    if layout.epoch_field:
+        typed.append(epoch_seconds(F.get(F.col(parts), len(layout.fields)))
+                     .alias(layout.epoch_field))
     df = df.select("*", *typed)
     bad_int = F.lit(False)
     for name in layout.integer_fields:
@@ -60,10 +68,8 @@ def parse_lines(raw: DataFrame, layout: LineLayout, line_col: str = "line") -> D
 
 def typed_rows(raw: DataFrame, layout: LineLayout) -> DataFrame:
     """Valid lines as typed rows, repeats kept, provenance copied."""
-    extra = ("rated_at",) if layout.source == RATINGS.source else ()
-    cols = ["line_id", *layout.fields, *extra, "file_name", "line_no", "landed_at"]
-    present = [c for c in cols if c in raw.columns or c in layout.fields or c in extra]
-    return parse_lines(raw, layout).where(F.col("reason").isNull()).select(*present)
+    return (parse_lines(raw, layout).where(F.col("reason").isNull())
+            .select("line_id", *layout.columns, "file_name", "line_no", "landed_at"))
 
 
 def malformed_rows(raw: DataFrame, layout: LineLayout) -> DataFrame:
