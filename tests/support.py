@@ -27,13 +27,10 @@ def _plain(value):
         value = value.tolist()
     if isinstance(value, dict):
         return tuple(sorted((k, _plain(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return tuple(_plain(v) for v in value)
     if isinstance(value, (list, tuple)):
-        if value and isinstance(value[0], tuple) and len(value[0]) == 2 and not isinstance(
-                value[0][0], (list, tuple, dict)):
-            pass
         return tuple(_plain(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_plain(v) for v in value.asDict().values())
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo is None else value.tz_convert(None)
     if hasattr(value, "isoformat") and getattr(value, "tzinfo", None) is not None:
@@ -54,13 +51,22 @@ def rows_of_duckdb(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str],
     for row in rel.fetchall():
         vals = []
         for v in row:
-            if isinstance(v, dict) and set(v) == {"key", "value"}:
-                v = dict(zip(v["key"], v["value"]))
-            vals.append(_plain(v))
+            vals.append(_plain(_duck_value(v)))
         out.append(tuple(vals))
     return cols, out
 
 
+def _duck_value(v):
+    """DuckDB returns structs as dicts in field order and maps as key/value lists."""
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            return {k: _duck_value(x) for k, x in zip(v["key"], v["value"])}
+        return tuple(_duck_value(x) for x in v.values())
+    if isinstance(v, list):
+        return [_duck_value(x) for x in v]
+    return v
+
+
 def _key(row):
     return tuple((v is None, repr(type(v)), v if not isinstance(v, float) else round(v, 6))
                  for v in row)
