@@ -47,11 +47,16 @@ def rows_of_spark(df: DataFrame) -> list[tuple]:
 def rows_of_duckdb(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     cols = rel.columns
+    is_map = [str(t).upper().startswith("MAP") for t in rel.types]
     out = []
     for row in rel.fetchall():
         vals = []
-        for v in row:
-            vals.append(_plain(_duck_value(v)))
+        for v, as_map in zip(row, is_map):
+            if as_map and isinstance(v, dict) and not (set(v) == {"key", "value"}):
+                v = {k: _duck_value(x) for k, x in v.items()}
+            else:
+                v = _duck_value(v)
+            vals.append(_plain(v))
         out.append(tuple(vals))
     return cols, out
 
