@@ -274,3 +274,66 @@ FROM {_V} GROUP BY user_id
 RATING_VALUE_HISTOGRAM_SQL = f"""
 SELECT rating, count(*)::BIGINT AS n_lines FROM {_V} GROUP BY rating
 """
+
+
+# ---------------------------------------------------------------------------
+# Approximate and pruned versions of the pair queries.
+
+APPROX_RATERS_RSD = 0.01
+PAIR_SUPPORT_MIN = 20
+JACCARD_THRESHOLD = 0.5
+JACCARD_MIN_USERS = 5
+MINHASH_BANDS = 32
+MINHASH_ROWS = 4
+
+
+def approx_distinct_raters_per_item(spark: SparkSession, tables_dir: str,
+                                    rsd: float = APPROX_RATERS_RSD) -> DataFrame:
+    """(item, n_users_est): HyperLogLog++ estimate of distinct raters per item,
+    a fixed-size sketch per item whatever its popularity."""
+    r = valid_ratings(spark, tables_dir)
+    est = F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint")
+    return r.groupBy("item").agg(est.alias("n_users_est"))
+
+
+def approx_item_pair_support(spark: SparkSession, tables_dir: str,
+                             s: int = PAIR_SUPPORT_MIN) -> DataFrame:
+    """(item1, item2, n_users_est) for pairs rated by at least ``s`` common users.
+
+    A-priori pruning: a pair can only reach ``s`` common users if both items
+    have ``s`` users, so pairs are generated among those items only. The
+    estimate is the exact count over the surviving items.
+    """
+    ui = _stripped_user_items(spark, tables_dir)
+    frequent = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= s)
+    kept = ui.join(frequent.select("item"), "item", "left_semi")
+    return (_support(kept).where(F.col("n_users") >= s)
+            .select("item1", "item2", F.col("n_users").alias("n_users_est")))
+
+
+def approx_item_jaccard(spark: SparkSession, tables_dir: str,
+                        threshold: float = JACCARD_THRESHOLD,
+                        min_users: int = JACCARD_MIN_USERS, bands: int = MINHASH_BANDS,
+                        rows: int = MINHASH_ROWS) -> DataFrame:
+    """(item1, item2, jaccard_est) for item pairs whose rater sets overlap by at
+    least ``threshold``, found by MinHash banding instead of comparing all pairs.
+
+    With 32 bands of 4 rows a pair at Jaccard 0.6 becomes a candidate with
+    probability 0.988; candidates are then scored on all 128 positions.
+    """
+    from quarry.operators.sketches import (band_candidates, minhash_signatures,
+                                           signature_similarity)
+    n_hashes = bands * rows
+    ui = _stripped_user_items(spark, tables_dir)
+    sizes = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users)
+    members = ui.join(sizes.select("item"), "item", "left_semi")
+    sigs = minhash_signatures(members, "item", "user_id", n_hashes)
+    stage_path = scratch_path(spark, "item_signatures")
+    sigs = stage(spark, sigs, stage_path)
+    cand = band_candidates(sigs, "item", bands, rows)
+    s1 = sigs.select(F.col("item").alias("k1"), F.col("sig").alias("s1"))
+    s2 = sigs.select(F.col("item").alias("k2"), F.col("sig").alias("s2"))
+    scored = cand.join(s1, "k1").join(s2, "k2").select(
+        F.col("k1").alias("item1"), F.col("k2").alias("item2"),
+        signature_similarity(F.col("s1"), F.col("s2"), n_hashes).alias("jaccard_est"))
+    return scored.where(F.col("jaccard_est") >= threshold)
