@@ -135,13 +135,14 @@ def _fail_on_cycle(values: dict) -> None:
 
 def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str],
                    work_dir: str, cap: int | None = 5000, max_hops: int | None = None,
-                   resume: bool = True) -> DataFrame:
+                   resume: bool = True, max_rounds: int | None = None) -> DataFrame:
     """(source, node, distance, hops, path) for every node reached from each source.
 
     ``dedup`` has one (src, dst, weight) per edge. A source is reported with
     distance 0 and the route [source]. With ``max_hops`` only routes of at most
     that many edges count. Raises ``NegativeCycleError`` when a reachable cycle
-    keeps lowering a distance.
+    keeps lowering a distance. ``max_rounds`` stops early; calling again with
+    the same ``work_dir`` and ``resume`` continues from the last written round.
 
     The state starts with a row per (source, node), unreached rows NULL, and
     stays partitioned on (source, node); edges are cached partitioned on src.
@@ -163,7 +164,7 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
         start.alias("changed"))
     step = _sssp_step(spark, edges, cap, max_hops)
     state, _ = iterate_to_fixpoint(spark, initial, step, ["source", "node"], work_dir,
-                                   metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
+                                   max_rounds=max_rounds, metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
                                    resume=resume)
     edges.unpersist()
     return state.where(F.col("distance").isNotNull()).drop("changed")
