@@ -135,7 +135,9 @@ def _fail_on_cycle(values: dict) -> None:
 
 def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str],
                    work_dir: str, cap: int | None = 5000, max_hops: int | None = None,
-                   resume: bool = True, max_rounds: int | None = None) -> DataFrame:
+                   resume: bool = True, max_rounds: int | None = None,
+                   warm_start: DataFrame | None = None,
+                   touched: DataFrame | None = None) -> DataFrame:
     """(source, node, distance, hops, path) for every node reached from each source.
 
     ``dedup`` has one (src, dst, weight) per edge. A source is reported with
@@ -146,6 +148,11 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
 
     The state starts with a row per (source, node), unreached rows NULL, and
     stays partitioned on (source, node); edges are cached partitioned on src.
+
+    ``warm_start`` is the result of an earlier run on a graph that has since
+    only gained edges or lowered weights; ``touched`` holds the nodes (column
+    ``node``) whose out-edges changed. Relaxation then starts from those nodes
+    only, since no distance can have grown.
     """
     edges = (dedup.select("src", "dst", F.col("weight").cast("bigint").alias("weight"))
              .repartition("src").persist())
@@ -156,12 +163,24 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
              .distinct()
              .select(F.explode(src).alias("source"), "node"))
     start = F.col("source") == F.col("node")
-    initial = seeds.select(
-        "source", "node",
-        F.when(start, F.lit(0)).cast("bigint").alias("distance"),
-        F.when(start, F.lit(0)).cast("int").alias("hops"),
-        F.when(start, F.array("node")).alias("path"),
-        start.alias("changed"))
+    if warm_start is None:
+        initial = seeds.select(
+            "source", "node",
+            F.when(start, F.lit(0)).cast("bigint").alias("distance"),
+            F.when(start, F.lit(0)).cast("int").alias("hops"),
+            F.when(start, F.array("node")).alias("path"),
+            start.alias("changed"))
+    else:
+        prior = warm_start.select("source", "node", "distance", "hops", "path")
+        dirty = touched.select("node").distinct().withColumn("dirty", F.lit(True))
+        joined = seeds.join(prior, ["source", "node"], "left").join(dirty, "node", "left")
+        initial = joined.select(
+            "source", "node",
+            F.when(start, F.lit(0)).otherwise(F.col("distance")).cast("bigint").alias("distance"),
+            F.when(start, F.lit(0)).otherwise(F.col("hops")).cast("int").alias("hops"),
+            F.when(start, F.array("node")).otherwise(F.col("path")).alias("path"),
+            ((start | F.col("distance").isNotNull()) & F.coalesce(F.col("dirty"), F.lit(False))
+             | (start & F.col("distance").isNull())).alias("changed"))
     step = _sssp_step(spark, edges, cap, max_hops)
     state, _ = iterate_to_fixpoint(spark, initial, step, ["source", "node"], work_dir,
                                    max_rounds=max_rounds, metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
@@ -171,10 +190,17 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
 
 
 def single_source_routes(spark: SparkSession, dedup: DataFrame, source: str, work_dir: str,
-                         cap: int | None = 5000, resume: bool = True) -> DataFrame:
+                         cap: int | None = 5000, resume: bool = True,
+                         warm_start: DataFrame | None = None,
+                         touched: DataFrame | None = None) -> DataFrame:
     """(node, reachable, distance, hops, path) for every endpoint except ``source``;
     unreachable nodes have NULL distance and hops and an empty path."""
-    reached = shortest_paths(spark, dedup, [source], work_dir, cap, resume=resume).drop("source")
+    prior = None
+    if warm_start is not None:
+        prior = warm_start.where(F.col("reachable")).select(
+            F.lit(source).alias("source"), "node", "distance", "hops", "path")
+    reached = shortest_paths(spark, dedup, [source], work_dir, cap, resume=resume,
+                             warm_start=prior, touched=touched).drop("source")
     nodes = graph_nodes(dedup).select("node").where(F.col("node") != source)
     joined = nodes.join(reached, "node", "left")
     return joined.select(
