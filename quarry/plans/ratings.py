@@ -337,3 +337,69 @@ def approx_item_jaccard(spark: SparkSession, tables_dir: str,
         F.col("k1").alias("item1"), F.col("k2").alias("item2"),
         signature_similarity(F.col("s1"), F.col("s2"), n_hashes).alias("jaccard_est"))
     return scored.where(F.col("jaccard_est") >= threshold)
+
+
+# ---------------------------------------------------------------------------
+# Learned rating model and recommendations.
+
+HOLDOUT_MIN_ITEMS = 5
+RECOMMENDATIONS_K = 10
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, item, rating, line_id): the latest valid line per (user, item)."""
+    return last_per_key(valid_ratings(spark, tables_dir), ["user_id", "item"], ["rating"],
+                        keep_order=True)
+
+
+def holdout_split(ratings: DataFrame, min_items: int = HOLDOUT_MIN_ITEMS):
+    """(train, test): each user with ``min_items`` or more items gives up the pair
+    of its latest line to ``test``; everything else trains."""
+    last = (ratings.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.max_by(F.struct("item", "rating"), "line_id").alias("last"))
+            .where(F.col("n") >= min_items)
+            .select("user_id", "last.item", "last.rating"))
+    train = ratings.join(last.select("user_id", "item"), ["user_id", "item"], "left_anti")
+    return train, last
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
+    """(user_id, item, rating, predicted) for each active user's held-out latest rating.
+
+    Fits the bias + factor model on the training pairs only, saves it under
+    ``model_dir`` (a new folder under the checkpoint root by default) and
+    scores the held-out pairs from the saved model.
+    """
+    from quarry.operators import model
+    model_dir = model_dir or scratch_path(spark, "rating_model")
+    ratings = stage(spark, current_ratings(spark, tables_dir), f"{model_dir}-ratings")
+    train, test = holdout_split(ratings)
+    model.fit(spark, train, model_dir)
+    return model.score(spark, model_dir, test).select("user_id", "item", "rating", "predicted")
+
+
+def user_item_recommendations(spark: SparkSession, tables_dir: str,
+                              k: int = RECOMMENDATIONS_K) -> DataFrame:
+    """(user_id, rank, item, score): up to k unrated items per user.
+
+    Each item a user rated above their own mean votes for its most co-rated
+    partners (``top_co_rated_items``), weighted by how far above the mean the
+    rating is and by the number of common raters; items the user already rated
+    are removed and the highest totals win. The fan-out of a user is bounded by
+    their history length times the partners per item.
+    """
+    r = current_ratings(spark, tables_dir).select(
+        "user_id", P.strip_parentheses(F.col("item")).alias("item"), "rating")
+    liked = (r.withColumn("lift", F.col("rating") - F.avg("rating").over(
+        Window.partitionBy("user_id"))).where(F.col("lift") > 0))
+    partners = top_co_rated_items(spark, tables_dir).select(
+        "item", "partner", "n_common")
+    votes = (liked.join(partners, "item")
+             .groupBy("user_id", F.col("partner").alias("item"))
+             .agg(F.sum(F.col("lift") * F.col("n_common")).alias("score")))
+    unrated = votes.join(r.select("user_id", "item"), ["user_id", "item"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
+    return (unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("user_id", F.col("rank").cast("int"), "item", "score"))
