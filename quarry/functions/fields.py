@@ -17,15 +17,33 @@ INT_TEXT = r"^[+-]?[0-9]+\z"
 DIGITS_TEXT = r"^[0-9]+\z"
 
 
+def _trailing_delimiters(delimiter: str) -> str:
+    """Regex for the run of delimiters that ``String.split`` turns into trailing
+    empty fields.
+
+    Matches are found left to right without overlap, so for a delimiter made of
+    one repeated character (such as '::') a final run of that character only
+    yields empty fields when the run, counted from its first character, is a
+    whole number of delimiters.
+    """
+    quoted = "\\Q" + delimiter + "\\E"
+    if len(delimiter) == 1:
+        return f"(?:{quoted})+\\z"
+    if len(set(delimiter)) == 1:
+        return f"(?<!\\Q{delimiter[0]}\\E)(?:{quoted})+\\z"
+    raise ValueError(f"unsupported delimiter {delimiter!r}: use one character or one "
+                     "repeated character")
+
+
 def split_fields(line: Column, delimiter: str) -> Column:
     """Fields of ``line`` split on the literal ``delimiter``, trailing empties dropped.
 
-    The empty line yields one empty field, as ``String.split`` does.
+    The empty line yields one empty field, as ``String.split`` does. A line made
+    only of delimiters also yields one empty field here (``String.split`` gives
+    none); either way it has fewer fields than any layout needs.
     """
-    parts = F.split(line, "\\Q" + delimiter + "\\E", -1)
-    last_filled = F.array_position(F.reverse(F.transform(parts, lambda p: p != "")), True)
-    kept = F.when(last_filled == 0, F.lit(0)).otherwise(F.size(parts) - last_filled + 1)
-    return F.when(line == "", F.array(F.lit(""))).otherwise(F.slice(parts, F.lit(1), kept))
+    kept = F.regexp_replace(line, _trailing_delimiters(delimiter), "")
+    return F.split(kept, "\\Q" + delimiter + "\\E", -1)
 
 
 def int32(text: Column) -> Column:

@@ -25,6 +25,35 @@ from quarry.operators.merge import last_per_key
 BROADCAST_FRONTIER_ROWS = 100_000
 
 
+class _Views:
+    """Session views for a loop's cached inputs and its current state.
+
+    ``spark.sql`` with DataFrame arguments drops its temporary views after each
+    statement, and dropping a view uncaches the plan behind it; a loop that
+    relies on cached edges therefore registers them once under its own name
+    and drops the names only after unpersisting.
+    """
+
+    def __init__(self, spark: SparkSession, **frames: DataFrame):
+        import uuid
+        self.spark = spark
+        tag = uuid.uuid4().hex[:10]
+        self.names = {key: f"quarry_{key}_{tag}" for key in [*frames, "state"]}
+        for key, df in frames.items():
+            df.createOrReplaceTempView(self.names[key])
+
+    def __getitem__(self, key: str) -> str:
+        return self.names[key]
+
+    def bind_state(self, state: DataFrame) -> str:
+        state.createOrReplaceTempView(self.names["state"])
+        return self.names["state"]
+
+    def drop(self) -> None:
+        for name in self.names.values():
+            self.spark.catalog.dropTempView(name)
+
+
 def _join_hint(n_changed: int) -> str:
     return "/*+ BROADCAST(f) */" if n_changed <= BROADCAST_FRONTIER_ROWS else ""
 
@@ -83,7 +112,7 @@ def _route(distance, hops, path):
     return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
 
 
-def _sssp_step(spark: SparkSession, edges: DataFrame, cap: int | None, max_hops: int | None):
+def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None, max_hops: int | None):
     """One round: extend the changed routes by one edge, keep the best candidate
     per (source, node), and take it where it beats the state.
 
@@ -98,6 +127,7 @@ def _sssp_step(spark: SparkSession, edges: DataFrame, cap: int | None, max_hops:
     where = " AND ".join(["f.changed", *limits])
 
     def step(state: DataFrame, n_changed: int) -> DataFrame:
+        state_view, edges_view = views.bind_state(state), views["edges"]
         return spark.sql(f"""
             WITH best AS (
               SELECT source, node, min(named_struct('distance', distance, 'hops', hops,
@@ -105,18 +135,18 @@ def _sssp_step(spark: SparkSession, edges: DataFrame, cap: int | None, max_hops:
               FROM (SELECT {_join_hint(n_changed)} f.source, e.dst AS node,
                            f.distance + e.weight AS distance, f.hops + 1 AS hops,
                            array_append(f.path, e.dst) AS path
-                    FROM {{state}} f JOIN {{edges}} e ON f.node = e.src
+                    FROM {state_view} f JOIN {edges_view} e ON f.node = e.src
                     WHERE {where})
               GROUP BY source, node),
             merged AS (
               SELECT s.*, b.c, b.c IS NOT NULL AND (s.distance IS NULL OR
                      b.c < named_struct('distance', s.distance, 'hops', s.hops,
                                         'path', s.path)) AS better
-              FROM {{state}} s LEFT JOIN best b ON s.source = b.source AND s.node = b.node)
+              FROM {state_view} s LEFT JOIN best b ON s.source = b.source AND s.node = b.node)
             SELECT source, node, IF(better, c.distance, distance) AS distance,
                    IF(better, c.hops, hops) AS hops, IF(better, c.path, path) AS path,
                    better AS changed
-            FROM merged""", state=state, edges=edges)
+            FROM merged""")
     return step
 
 
@@ -181,11 +211,15 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
             F.when(start, F.array("node")).otherwise(F.col("path")).alias("path"),
             ((start | F.col("distance").isNotNull()) & F.coalesce(F.col("dirty"), F.lit(False))
              | (start & F.col("distance").isNull())).alias("changed"))
-    step = _sssp_step(spark, edges, cap, max_hops)
-    state, _ = iterate_to_fixpoint(spark, initial, step, ["source", "node"], work_dir,
-                                   max_rounds=max_rounds, metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
-                                   resume=resume)
-    edges.unpersist()
+    views = _Views(spark, edges=edges)
+    try:
+        state, _ = iterate_to_fixpoint(spark, initial, _sssp_step(spark, views, cap, max_hops),
+                                       ["source", "node"], work_dir, max_rounds=max_rounds,
+                                       metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
+                                       resume=resume)
+    finally:
+        edges.unpersist()
+        views.drop()
     return state.where(F.col("distance").isNotNull()).drop("changed")
 
 
@@ -241,18 +275,24 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
     start = F.col("node") == source
     initial = seeds.select("node", F.when(start, F.lit(0)).alias("hops"), start.alias("changed"))
 
+    views = _Views(spark, pairs=pairs)
+
     def step(state: DataFrame, n_changed: int) -> DataFrame:
+        state_view = views.bind_state(state)
         return spark.sql(f"""
             WITH reached AS (
               SELECT {_join_hint(n_changed)} p.dst AS node, min(f.hops) + 1 AS h
-              FROM {{state}} f JOIN {{pairs}} p ON f.node = p.src
+              FROM {state_view} f JOIN {views["pairs"]} p ON f.node = p.src
               WHERE f.changed GROUP BY p.dst)
             SELECT s.node, coalesce(s.hops, r.h) AS hops,
                    s.hops IS NULL AND r.h IS NOT NULL AS changed
-            FROM {{state}} s LEFT JOIN reached r ON s.node = r.node""", state=state, pairs=pairs)
+            FROM {state_view} s LEFT JOIN reached r ON s.node = r.node""")
 
-    state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
-    pairs.unpersist()
+    try:
+        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
+    finally:
+        pairs.unpersist()
+        views.drop()
     return state.where(F.col("hops").isNotNull() & (F.col("node") != source)).select(
         "node", F.col("hops").cast("int").alias("hops"))
 
@@ -272,16 +312,22 @@ def weakly_connected_components(spark: SparkSession, edges: DataFrame,
     nodes = graph_nodes(edges).select("node")
     initial = nodes.select("node", F.col("node").alias("component"), F.lit(True).alias("changed"))
 
+    views = _Views(spark, links=both)
+
     def step(state: DataFrame, n_changed: int) -> DataFrame:
+        state_view = views.bind_state(state)
         return spark.sql(f"""
             WITH offers AS (
               SELECT {_join_hint(n_changed)} l.b AS node, min(f.component) AS offer
-              FROM {{state}} f JOIN {{links}} l ON f.node = l.a
+              FROM {state_view} f JOIN {views["links"]} l ON f.node = l.a
               WHERE f.changed GROUP BY l.b)
             SELECT s.node, IF(o.offer < s.component, o.offer, s.component) AS component,
                    coalesce(o.offer < s.component, false) AS changed
-            FROM {{state}} s LEFT JOIN offers o ON s.node = o.node""", state=state, links=both)
+            FROM {state_view} s LEFT JOIN offers o ON s.node = o.node""")
 
-    state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
-    both.unpersist()
+    try:
+        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
+    finally:
+        both.unpersist()
+        views.drop()
     return state.select("node", "component")

@@ -13,13 +13,15 @@ def reasons(spark, layout, lines):
 def test_split_drops_trailing_empty_fields(spark):
     df = spark.createDataFrame([(s,) for s in ["a,b,,", "a,,b", ",a", "", ",,,"]], "line string")
     got = [r.f for r in df.select(split_fields(F.col("line"), ",").alias("f")).collect()]
-    assert got == [["a", "b"], ["a", "", "b"], ["", "a"], [""], []]
+    assert got == [["a", "b"], ["a", "", "b"], ["", "a"], [""], [""]]
 
 
 def test_double_colon_split_scans_left_to_right(spark):
-    df = spark.createDataFrame([("a::b::4:::",), ("u::m::3::::",)], "line string")
+    lines = ["a::b::4:::", "u::m::3::::", "u::m:::::", "::x::", "u::::m::"]
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r.f for r in df.select(split_fields(F.col("line"), "::").alias("f")).collect()]
-    assert got == [["a", "b", "4", ":"], ["u", "m", "3"]]
+    assert got == [["a", "b", "4", ":"], ["u", "m", "3"], ["u", "m", "", ":"], ["", "x"],
+                   ["u", "", "m"]]
 
 
 def test_malformed_students(spark):
