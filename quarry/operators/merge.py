@@ -37,6 +37,15 @@ def full_outer_merge(left: DataFrame, right: DataFrame, key: str,
             .withColumn(right_flag, F.coalesce(F.col(right_flag), F.lit(False))))
 
 
+def union_inputs(left: DataFrame, right: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Bag union of two differently shaped inputs into one schema.
+
+    Columns missing on one side are added as NULL and then given their
+    defaults, so every row carries the merged record shape.
+    """
+    return fill_missing(left.unionByName(right, allowMissingColumns=True), defaults)
+
+
 def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Replace NULLs of the named columns with their defaults, keeping column types."""
     return df.select(*[F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c)

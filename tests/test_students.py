@@ -33,3 +33,13 @@ def test_report_job_writes_ordered_lines_and_quarantine(spark, tmp_path):
     bad = spark.read.parquet(str(out / "quarantine")).collect()
     assert sorted((r.source, r.reason) for r in bad) == [("mark_lines", "bad_integer"),
                                                          ("student_lines", "too_few_fields")]
+
+
+def test_union_inputs_gives_one_record_shape(spark):
+    from quarry.operators.merge import union_inputs
+    students = typed_rows(raw_lines(spark, ["1,Ann"]), STUDENTS).select("id", "name")
+    marks = typed_rows(raw_lines(spark, ["1,70,80", "2,5,6"]), MARKS).select(
+        "id", "assign_1", "assign_2")
+    rows = sorted(tuple(r) for r in union_inputs(
+        students, marks, {"name": "", "assign_1": -1, "assign_2": -1}).collect())
+    assert rows == [("1", "", 70, 80), ("1", "Ann", -1, -1), ("2", "", 5, 6)]
