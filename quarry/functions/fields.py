@@ -43,7 +43,15 @@ def split_fields(line: Column, delimiter: str) -> Column:
     none); either way it has fewer fields than any layout needs.
     """
     kept = F.regexp_replace(line, _trailing_delimiters(delimiter), "")
-    return F.split(kept, "\\Q" + delimiter + "\\E", -1)
+    return F.split(kept, _split_pattern(delimiter), -1)
+
+
+def _split_pattern(delimiter: str) -> str:
+    # A delimiter without regex metacharacters is passed as is, which lets a
+    # single-character delimiter take String.split's fast path.
+    if any(c in ".$|()[]{}^?*+\\" for c in delimiter):
+        return "\\Q" + delimiter + "\\E"
+    return delimiter
 
 
 def int32(text: Column) -> Column:

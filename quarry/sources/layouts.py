@@ -49,7 +49,10 @@ LAYOUTS = {layout.source: layout for layout in (STUDENTS, MARKS, RATINGS, EDGES)
 def parse_lines(raw: DataFrame, layout: LineLayout, line_col: str = "line") -> DataFrame:
     """``raw`` with the layout's typed fields and a ``reason`` column added."""
     parts = "_fields"
-    df = raw.withColumn(parts, split_fields(F.col(line_col), layout.delimiter))
+    # The fields come out of a one-element generator so that a later filter on
+    # the reason cannot be pushed below it and re-split the line per condition.
+    df = raw.select("*", F.explode(F.array(split_fields(F.col(line_col), layout.delimiter)))
+                    .alias(parts))
     typed = []
     for i, name in enumerate(layout.fields):
         text = F.get(F.col(parts), i)
