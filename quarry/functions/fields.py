@@ -67,3 +67,13 @@ def epoch_seconds(text: Column) -> Column:
     digits = F.regexp_replace(text, r"^0+(?=[0-9])", "")
     return F.when(text.rlike(DIGITS_TEXT) & (F.length(digits) <= 12),
                   F.timestamp_seconds(digits.try_cast("bigint")))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_day_start(ts: Column) -> Column:
+    """The instant at which the UTC day of ``ts`` begins."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 86400) * 86400)
