@@ -108,6 +108,63 @@ def node_degrees(edges: DataFrame) -> DataFrame:
         F.sum("e.i").cast("bigint").alias("in_degree"))
 
 
+SHORTCUT_LEVELS = 20
+
+
+def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> DataFrame:
+    """Edges plus shortcuts along chains: (src, dst, weight, hops, via, reach).
+
+    A node with exactly one distinct in-edge and one distinct out-edge (and no
+    self-loop) lies inside a chain. Two segments of 2^j edges that meet at such
+    a node are joined into one segment of 2^(j+1) edges, level by level, so a
+    chain of L nodes is crossed in O(log L) steps instead of L. A segment keeps
+    its total ``weight``, its edge count ``hops``, the nodes it passes ``via``
+    and ``reach``, the highest weight of any of its prefixes, so every walk over
+    shortcuts is a real walk with the same distance, hops and node list, and a
+    cap can still be applied to every prefix. Segments that would repeat a node
+    (chains closed into a loop) are not built.
+
+    Each inner node joins one segment per level, so a level never has more rows
+    than there are inner nodes; each level is checkpointed.
+    """
+    base = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight"),
+                        F.lit(1).alias("hops"), F.array().cast("array<string>").alias("via"),
+                        F.col("weight").cast("bigint").alias("reach"))
+    pairs = edges.select("src", "dst").distinct()
+    outs = pairs.groupBy(F.col("src").alias("node")).agg(
+        F.count(F.lit(1)).alias("n_out"), F.first("dst").alias("next"))
+    ins = pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_in"))
+    inner = (outs.join(ins, "node").where(
+        (F.col("n_out") == 1) & (F.col("n_in") == 1) & (F.col("next") != F.col("node")))
+        .select("node")).checkpoint()
+    levels = [base]
+    level = base.join(inner.select(F.col("node").alias("src")), "src", "left_semi").checkpoint()
+    ends = base
+    for _ in range(max_levels):
+        left = ends.alias("l")
+        right = level.alias("r")
+        joined = left.join(right, F.col("l.dst") == F.col("r.src")).join(
+            inner.alias("i"), F.col("l.dst") == F.col("i.node"), "left_semi")
+        via = F.concat(F.col("l.via"), F.array(F.col("l.dst")), F.col("r.via"))
+        seg = joined.select(
+            F.col("l.src").alias("src"), F.col("r.dst").alias("dst"),
+            (F.col("l.weight") + F.col("r.weight")).alias("weight"),
+            (F.col("l.hops") + F.col("r.hops")).alias("hops"), via.alias("via"),
+            F.greatest(F.col("l.reach"), F.col("l.weight") + F.col("r.reach")).alias("reach"))
+        simple = F.size(F.array_distinct(F.concat(F.array("src"), "via", F.array("dst")))) \
+            == F.size("via") + 2
+        seg = seg.where(simple).checkpoint()
+        if seg.isEmpty():
+            break
+        levels.append(seg)
+        ends = seg
+        level = seg.join(inner.select(F.col("node").alias("src")), "src", "left_semi")
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def _route(distance, hops, path):
     return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
 
@@ -121,9 +178,9 @@ def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None, max_hops:
     """
     limits = []
     if cap is not None:
-        limits.append(f"f.distance + e.weight < {int(cap)}")
+        limits.append(f"f.distance + e.reach < {int(cap)}")
     if max_hops is not None:
-        limits.append(f"f.hops < {int(max_hops)}")
+        limits.append(f"f.hops + e.hops <= {int(max_hops)}")
     where = " AND ".join(["f.changed", *limits])
 
     def step(state: DataFrame, n_changed: int) -> DataFrame:
@@ -133,8 +190,8 @@ def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None, max_hops:
               SELECT source, node, min(named_struct('distance', distance, 'hops', hops,
                                                     'path', path)) AS c
               FROM (SELECT {_join_hint(n_changed)} f.source, e.dst AS node,
-                           f.distance + e.weight AS distance, f.hops + 1 AS hops,
-                           array_append(f.path, e.dst) AS path
+                           f.distance + e.weight AS distance, f.hops + e.hops AS hops,
+                           concat(f.path, e.via, array(e.dst)) AS path
                     FROM {state_view} f JOIN {edges_view} e ON f.node = e.src
                     WHERE {where})
               GROUP BY source, node),
@@ -184,8 +241,7 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
     ``node``) whose out-edges changed. Relaxation then starts from those nodes
     only, since no distance can have grown.
     """
-    edges = (dedup.select("src", "dst", F.col("weight").cast("bigint").alias("weight"))
-             .repartition("src").persist())
+    edges = chain_shortcuts(dedup).repartition("src").persist()
     nodes = graph_nodes(dedup).select("node")
     n_nodes = nodes.count()
     src = F.array(*[F.lit(s) for s in sources])
@@ -269,7 +325,8 @@ def parent_edges(routes: DataFrame, dedup: DataFrame) -> DataFrame:
 def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
              resume: bool = True) -> DataFrame:
     """(node, hops): least number of edges from ``source`` to each reachable node."""
-    pairs = edges.select("src", "dst").distinct().repartition("src").persist()
+    links = edges.select("src", "dst").distinct().withColumn("weight", F.lit(0))
+    pairs = chain_shortcuts(links).select("src", "dst", "hops").repartition("src").persist()
     seeds = graph_nodes(edges).select("node").unionByName(
         spark.createDataFrame([(source,)], "node string")).distinct()
     start = F.col("node") == source
@@ -281,11 +338,12 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
         state_view = views.bind_state(state)
         return spark.sql(f"""
             WITH reached AS (
-              SELECT {_join_hint(n_changed)} p.dst AS node, min(f.hops) + 1 AS h
+              SELECT {_join_hint(n_changed)} p.dst AS node, min(f.hops + p.hops) AS h
               FROM {state_view} f JOIN {views["pairs"]} p ON f.node = p.src
               WHERE f.changed GROUP BY p.dst)
-            SELECT s.node, coalesce(s.hops, r.h) AS hops,
-                   s.hops IS NULL AND r.h IS NOT NULL AS changed
+            SELECT s.node, IF(r.h IS NOT NULL AND (s.hops IS NULL OR r.h < s.hops), r.h, s.hops)
+                     AS hops,
+                   r.h IS NOT NULL AND (s.hops IS NULL OR r.h < s.hops) AS changed
             FROM {state_view} s LEFT JOIN reached r ON s.node = r.node""")
 
     try:
@@ -305,7 +363,8 @@ def weakly_connected_components(spark: SparkSession, edges: DataFrame,
     Minimum-label propagation: each round, nodes whose label dropped send it to
     their neighbours. Rounds are bounded by the component diameter.
     """
-    links = edges.select("src", "dst").distinct()
+    links = chain_shortcuts(edges.select("src", "dst").distinct().withColumn("weight", F.lit(0))) \
+        .select("src", "dst")
     both = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
             .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .where(F.col("a") != F.col("b")).distinct().repartition("a").persist())

@@ -96,8 +96,8 @@ def test_resume_continues_from_written_rounds(spark, tmp_path):
     chain = [f"N{i},N{i + 1},1" for i in range(20)]
     d = dedup(spark, chain)
     work = str(tmp_path / "w")
-    partial = G.shortest_paths(spark, d, ["N0"], work, max_rounds=9, resume=False)
-    assert partial.count() == 10
+    partial = G.shortest_paths(spark, d, ["N0"], work, max_rounds=2, resume=False)
+    assert partial.count() < 21
     resumed = G.shortest_paths(spark, d, ["N0"], work, resume=True)
     assert {r.node: r.distance for r in resumed.collect()} == {f"N{i}": i for i in range(21)}
 
@@ -137,6 +137,21 @@ def test_bfs_and_components_match_brute_force(spark, tmp_path):
     assert comps == {n: find(n) for n in ends}
 
 
+def test_chain_shortcuts_keep_prefix_weights(spark, tmp_path):
+    chain = ["N0,A,10", "A,B,-8", "B,C,7", "C,D,1", "D,E,1"]
+    d = dedup(spark, chain)
+    segs = {(r.src, r.dst): (r.weight, r.hops, list(r.via), r.reach)
+            for r in G.chain_shortcuts(d).collect()}
+    assert segs[("N0", "B")] == (2, 2, ["A"], 10)
+    assert ("A", "D") not in segs
+    assert segs[("N0", "D")] == (10, 4, ["A", "B", "C"], 10)
+    capped = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "w"), cap=10, resume=False)
+    assert capped.count() == 1
+    open_cap = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "v"), cap=12, resume=False)
+    assert {r.node: (r.distance, r.hops) for r in open_cap.collect()} == {
+        "N0": (0, 0), "A": (10, 1), "B": (2, 2), "C": (9, 3), "D": (10, 4), "E": (11, 5)}
+
+
 def test_degrees_and_adjacency(spark):
     lines = ["A,B,1", "A,B,7", "A,A,2", "B,C,3"]
     deg = {r.node: (r.out_degree, r.in_degree) for r in
