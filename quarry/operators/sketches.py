@@ -46,3 +46,24 @@ def signature_similarity(sig1, sig2, n_hashes: int):
     """Share of positions where two signatures agree."""
     agree = F.zip_with(sig1, sig2, lambda a, b: F.when(a == b, 1).otherwise(0))
     return F.aggregate(agree, F.lit(0), lambda acc, x: acc + x) / F.lit(float(n_hashes))
+
+
+def exact_pair_jaccard(candidates: DataFrame, members: DataFrame, key: str,
+                       member: str) -> DataFrame:
+    """(k1, k2, jaccard) computed exactly for the candidate pairs only.
+
+    ``members`` is unique on (key, member). Each candidate is expanded by the
+    members of its first key and matched against the members of the second,
+    so the work is bounded by the candidates, never by all pairs.
+    """
+    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    left = members.select(F.col(key).alias("k1"), F.col(member).alias("m"))
+    right = members.select(F.col(key).alias("k2"), F.col(member).alias("m"))
+    common = (candidates.join(left, "k1").join(right, ["k2", "m"])
+              .groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("common")))
+    s1 = sizes.select(F.col(key).alias("k1"), F.col("n").alias("n1"))
+    s2 = sizes.select(F.col(key).alias("k2"), F.col("n").alias("n2"))
+    scored = (candidates.join(common, ["k1", "k2"], "left").join(s1, "k1").join(s2, "k2")
+              .select("k1", "k2", F.coalesce(F.col("common"), F.lit(0)).alias("common"), "n1", "n2"))
+    return scored.select("k1", "k2", (F.col("common") / (F.col("n1") + F.col("n2") - F.col("common")))
+                         .alias("jaccard"))

@@ -319,24 +319,21 @@ def approx_item_jaccard(spark: SparkSession, tables_dir: str,
     least ``threshold``, found by MinHash banding instead of comparing all pairs.
 
     With 32 bands of 4 rows a pair at Jaccard 0.6 becomes a candidate with
-    probability 0.988; candidates are then scored on all 128 positions.
+    probability 0.988 and one at 0.3 with probability 0.23. Candidates are then
+    verified by counting their common raters, so the reported similarity is
+    exact and pairs below the threshold are dropped.
     """
-    from quarry.operators.sketches import (band_candidates, minhash_signatures,
-                                           signature_similarity)
-    n_hashes = bands * rows
+    from quarry.operators.sketches import band_candidates, exact_pair_jaccard, minhash_signatures
     ui = _stripped_user_items(spark, tables_dir)
-    sizes = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users)
-    members = ui.join(sizes.select("item"), "item", "left_semi")
-    sigs = minhash_signatures(members, "item", "user_id", n_hashes)
-    stage_path = scratch_path(spark, "item_signatures")
-    sigs = stage(spark, sigs, stage_path)
+    members = stage(spark, ui.join(
+        ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users)
+        .select("item"), "item", "left_semi"), scratch_path(spark, "item_raters"))
+    sigs = stage(spark, minhash_signatures(members, "item", "user_id", bands * rows),
+                 scratch_path(spark, "item_signatures"))
     cand = band_candidates(sigs, "item", bands, rows)
-    s1 = sigs.select(F.col("item").alias("k1"), F.col("sig").alias("s1"))
-    s2 = sigs.select(F.col("item").alias("k2"), F.col("sig").alias("s2"))
-    scored = cand.join(s1, "k1").join(s2, "k2").select(
-        F.col("k1").alias("item1"), F.col("k2").alias("item2"),
-        signature_similarity(F.col("s1"), F.col("s2"), n_hashes).alias("jaccard_est"))
-    return scored.where(F.col("jaccard_est") >= threshold)
+    scored = exact_pair_jaccard(cand, members, "item", "user_id")
+    return scored.where(F.col("jaccard") >= threshold).select(
+        F.col("k1").alias("item1"), F.col("k2").alias("item2"), F.col("jaccard").alias("jaccard_est"))
 
 
 # ---------------------------------------------------------------------------

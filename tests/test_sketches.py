@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.operators.sketches import band_candidates, minhash_signatures, signature_similarity
+from quarry.operators.sketches import (band_candidates, exact_pair_jaccard, minhash_signatures,
+                                      signature_similarity)
 
 
 def jaccard(a, b):
@@ -16,7 +17,7 @@ def test_minhash_banding_finds_overlapping_sets(spark):
     for g in range(12):
         base = set(rng.sample(users, 30))
         for k in range(3):
-            keep = {u for u in base if rng.random() < 0.85}
+            keep = {u for u in sorted(base) if rng.random() < 0.85}
             sets[f"g{g}-{k}"] = keep | set(rng.sample(users, 3))
     for i in range(20):
         sets[f"x{i}"] = set(rng.sample(users, 25))
@@ -36,3 +37,12 @@ def test_minhash_banding_finds_overlapping_sets(spark):
     assert sum(k in found for k in high) >= 0.95 * len(high)
     assert sum(exact[k] < 0.4 for k in found) <= 0.05 * len(found)
     assert sum(abs(v - exact[k]) <= 0.1 for k, v in found.items()) >= 0.95 * len(found)
+
+
+def test_candidates_are_scored_exactly(spark):
+    rows = [("a", "u1"), ("a", "u2"), ("a", "u3"), ("b", "u2"), ("b", "u3"), ("c", "u9")]
+    members = spark.createDataFrame(rows, "item string, user_id string")
+    cand = spark.createDataFrame([("a", "b"), ("a", "c")], "k1 string, k2 string")
+    got = {(r.k1, r.k2): r.jaccard for r in exact_pair_jaccard(cand, members, "item", "user_id")
+           .collect()}
+    assert got == {("a", "b"): 2 / 3, ("a", "c"): 0.0}
