@@ -1,3 +1,4 @@
+# Input files below are made up for this test.
 import os
 
 from quarry.cli import main

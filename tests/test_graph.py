@@ -1,3 +1,4 @@
+# Edge lines below are made up for these tests.
 import heapq
 import itertools
 

@@ -1,3 +1,4 @@
+# The raw lines below, malformed ones included, are made up for these tests.
 from pyspark.sql import functions as F
 
 from conftest import raw_lines

@@ -1,3 +1,4 @@
+# Rating lines below are made up for these tests.
 import os
 
 from hypothesis import given, settings, strategies as st

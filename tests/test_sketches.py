@@ -1,3 +1,4 @@
+# Rater sets below are generated for these tests.
 import random
 
 from pyspark.sql import functions as F

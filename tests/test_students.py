@@ -1,3 +1,4 @@
+# Student and mark lines below are made up for these tests.
 import os
 
 from conftest import raw_lines
@@ -5,7 +6,7 @@ from quarry.plans.students import merge_students_marks, report_lines, student_ma
 from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
 
 
-def test_merge_fixture(spark):
+def test_merge_example(spark):
     students = typed_rows(raw_lines(spark, ["1,Ann", "2,Bo Li", "10,Cy"]), STUDENTS)
     marks = typed_rows(raw_lines(spark, ["1,70,80", "3,55,65", "10,1,2", "10,90,95"]), MARKS)
     lines = sorted(r.line for r in report_lines(merge_students_marks(students, marks)).collect())

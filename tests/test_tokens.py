@@ -1,3 +1,4 @@
+# Text lines below are made up for these tests.
 import os
 
 import pytest
