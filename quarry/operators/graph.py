@@ -137,10 +137,11 @@ def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> Data
     inner = (outs.join(ins, "node").where(
         (F.col("n_out") == 1) & (F.col("n_in") == 1) & (F.col("next") != F.col("node")))
         .select("node")).checkpoint()
+    from pyspark.sql import Observation
     levels = [base]
-    level = base.join(inner.select(F.col("node").alias("src")), "src", "left_semi").checkpoint()
+    level = base.join(inner.select(F.col("node").alias("src")), "src", "left_semi")
     ends = base
-    for _ in range(max_levels):
+    for depth in range(max_levels):
         left = ends.alias("l")
         right = level.alias("r")
         joined = left.join(right, F.col("l.dst") == F.col("r.src")).join(
@@ -153,8 +154,9 @@ def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> Data
             F.greatest(F.col("l.reach"), F.col("l.weight") + F.col("r.reach")).alias("reach"))
         simple = F.size(F.array_distinct(F.concat(F.array("src"), "via", F.array("dst")))) \
             == F.size("via") + 2
-        seg = seg.where(simple).checkpoint()
-        if seg.isEmpty():
+        built = Observation(f"shortcut-level-{depth}")
+        seg = seg.where(simple).observe(built, F.count(F.lit(1)).alias("n")).checkpoint()
+        if built.get["n"] == 0:
             break
         levels.append(seg)
         ends = seg
