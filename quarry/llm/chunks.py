@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 #: Characters of text that a task handles at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 #: Distinct chunks after which a task starts its table anew.
-MAX_CHUNKS = 500_000
+MAX_CHUNKS = 200_000
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -53,7 +54,7 @@ class ChunkIndex:
 
     def since(self, start: int) -> list:
         """The distinct chunks numbered from ``start`` on."""
-        return list(self.numbers)[start:]
+        return list(islice(self.numbers, start, None))
 
 
 class ListTable:
