@@ -31,6 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     cp = sub.add_parser("co-rated-pairs", help="who rated each pair of items")
     cp.add_argument("ratings")
     cp.add_argument("output")
+    uh = sub.add_parser("user-histories", help="one line per user with all ratings")
+    uh.add_argument("ratings")
+    uh.add_argument("output")
     sp = sub.add_parser("shortest-paths", help="distance and route to every node")
     sp.add_argument("source")
     sp.add_argument("edges")
@@ -51,6 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "co-rated-pairs":
         from quarry.plans.ratings import co_rated_pairs_job
         co_rated_pairs_job(spark, read_raw_line_files(spark, args.ratings), args.output)
+    elif args.job == "user-histories":
+        from quarry.plans.ratings import user_histories_job
+        user_histories_job(spark, read_raw_line_files(spark, args.ratings), args.output)
     else:
         from quarry.plans.graph import shortest_paths_job
         shortest_paths_job(spark, read_raw_line_files(spark, args.edges), args.output,

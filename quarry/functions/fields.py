@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # used instead of ``$`` because ``$`` also matches before a trailing '\r'.
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DIGITS_TEXT = r"^[0-9]+\z"
+# A timestamp counts microseconds in 64 bits.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def _trailing_delimiters(delimiter: str) -> str:
@@ -62,11 +64,10 @@ def int32(text: Column) -> Column:
 def epoch_seconds(text: Column) -> Column:
     """``text`` as a UTC timestamp when it is only digits, else NULL.
 
-    Values beyond year 9999 would overflow the timestamp type and read as NULL.
+    Values past MAX_EPOCH_SECONDS, which no timestamp can hold, read as NULL.
     """
-    digits = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    return F.when(text.rlike(DIGITS_TEXT) & (F.length(digits) <= 12),
-                  F.timestamp_seconds(digits.try_cast("bigint")))
+    seconds = F.when(text.rlike(DIGITS_TEXT), text.try_cast("bigint"))
+    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
 def utc_day(ts: Column) -> Column:

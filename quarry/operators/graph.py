@@ -111,6 +111,13 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 SHORTCUT_LEVELS = 20
 
 
+def single_edges(edges: DataFrame) -> DataFrame:
+    """Each edge as a segment of one hop: (src, dst, weight, hops, via, reach)."""
+    weight = F.col("weight").cast("bigint")
+    return edges.select("src", "dst", weight.alias("weight"), F.lit(1).alias("hops"),
+                        F.array().cast("array<string>").alias("via"), weight.alias("reach"))
+
+
 def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> DataFrame:
     """Edges plus shortcuts along chains: (src, dst, weight, hops, via, reach).
 
@@ -127,9 +134,7 @@ def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> Data
     Each inner node joins one segment per level, so a level never has more rows
     than there are inner nodes; each level is checkpointed.
     """
-    base = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight"),
-                        F.lit(1).alias("hops"), F.array().cast("array<string>").alias("via"),
-                        F.col("weight").cast("bigint").alias("reach"))
+    base = single_edges(edges)
     pairs = edges.select("src", "dst").distinct()
     outs = pairs.groupBy(F.col("src").alias("node")).agg(
         F.count(F.lit(1)).alias("n_out"), F.first("dst").alias("next"))
@@ -171,19 +176,14 @@ def _route(distance, hops, path):
     return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
 
 
-def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None, max_hops: int | None):
+def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None):
     """One round: extend the changed routes by one edge, keep the best candidate
     per (source, node), and take it where it beats the state.
 
     A route ranks by (distance, hops, path); the round is one SQL statement so
     that planning it costs a single analysis.
     """
-    limits = []
-    if cap is not None:
-        limits.append(f"f.distance + e.reach < {int(cap)}")
-    if max_hops is not None:
-        limits.append(f"f.hops + e.hops <= {int(max_hops)}")
-    where = " AND ".join(["f.changed", *limits])
+    where = "f.changed" if cap is None else f"f.changed AND f.distance + e.reach < {int(cap)}"
 
     def step(state: DataFrame, n_changed: int) -> DataFrame:
         state_view, edges_view = views.bind_state(state), views["edges"]
@@ -231,8 +231,9 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
 
     ``dedup`` has one (src, dst, weight) per edge. A source is reported with
     distance 0 and the route [source]. With ``max_hops`` only routes of at most
-    that many edges count. Raises ``NegativeCycleError`` when a reachable cycle
-    keeps lowering a distance. ``max_rounds`` stops early; calling again with
+    that many edges count: round k then holds the best routes of up to k edges.
+    Without it, raises ``NegativeCycleError`` when a reachable cycle keeps
+    lowering a distance. ``max_rounds`` stops early; calling again with
     the same ``work_dir`` and ``resume`` continues from the last written round.
 
     The state starts with a row per (source, node), unreached rows NULL, and
@@ -243,7 +244,11 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
     ``node``) whose out-edges changed. Relaxation then starts from those nodes
     only, since no distance can have grown.
     """
-    edges = chain_shortcuts(dedup).repartition("src").persist()
+    # A shortcut may cross more edges than are left, so hop limits need single edges.
+    edges = (chain_shortcuts(dedup) if max_hops is None else single_edges(dedup)) \
+        .repartition("src").persist()
+    if max_hops is not None:
+        max_rounds = max_hops
     nodes = graph_nodes(dedup).select("node")
     n_nodes = nodes.count()
     src = F.array(*[F.lit(s) for s in sources])
@@ -271,9 +276,10 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
              | (start & F.col("distance").isNull())).alias("changed"))
     views = _Views(spark, edges=edges)
     try:
-        state, _ = iterate_to_fixpoint(spark, initial, _sssp_step(spark, views, cap, max_hops),
+        state, _ = iterate_to_fixpoint(spark, initial, _sssp_step(spark, views, cap),
                                        ["source", "node"], work_dir, max_rounds=max_rounds,
-                                       metrics=[_cycle_metric(n_nodes)], check=_fail_on_cycle,
+                                       metrics=[_cycle_metric(n_nodes)],
+                                       check=_fail_on_cycle if max_hops is None else None,
                                        resume=resume)
     finally:
         edges.unpersist()
@@ -355,40 +361,3 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
         views.drop()
     return state.where(F.col("hops").isNotNull() & (F.col("node") != source)).select(
         "node", F.col("hops").cast("int").alias("hops"))
-
-
-def weakly_connected_components(spark: SparkSession, edges: DataFrame,
-                                work_dir: str, resume: bool = True) -> DataFrame:
-    """(node, component): component is the least node id (UTF-8 bytes) among the
-    nodes joined to it by edges taken in either direction.
-
-    Minimum-label propagation: each round, nodes whose label dropped send it to
-    their neighbours. Rounds are bounded by the component diameter.
-    """
-    links = chain_shortcuts(edges.select("src", "dst").distinct().withColumn("weight", F.lit(0))) \
-        .select("src", "dst")
-    both = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().repartition("a").persist())
-    nodes = graph_nodes(edges).select("node")
-    initial = nodes.select("node", F.col("node").alias("component"), F.lit(True).alias("changed"))
-
-    views = _Views(spark, links=both)
-
-    def step(state: DataFrame, n_changed: int) -> DataFrame:
-        state_view = views.bind_state(state)
-        return spark.sql(f"""
-            WITH offers AS (
-              SELECT {_join_hint(n_changed)} l.b AS node, min(f.component) AS offer
-              FROM {state_view} f JOIN {views["links"]} l ON f.node = l.a
-              WHERE f.changed GROUP BY l.b)
-            SELECT s.node, IF(o.offer < s.component, o.offer, s.component) AS component,
-                   coalesce(o.offer < s.component, false) AS changed
-            FROM {state_view} s LEFT JOIN offers o ON s.node = o.node""")
-
-    try:
-        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
-    finally:
-        both.unpersist()
-        views.drop()
-    return state.select("node", "component")

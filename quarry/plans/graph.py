@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
+from quarry.operators.components import connected_components
 from quarry.plans.ingest import ingest_edges
 from quarry.plans.layout_sql import VALID_EDGES_SQL
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stage
 from quarry.sources.layouts import EDGES, malformed_rows, typed_rows
-from quarry.sources.sinks import write_table, write_text_report
+from quarry.sources.sinks import content_mark, is_complete, write_table, write_text_report
 
 SOURCE = "N0"
 CAP = 5000
@@ -109,34 +110,33 @@ def multi_source_shortest_paths(spark: SparkSession, tables_dir: str,
 
 def bfs_hop_distances(spark: SparkSession, tables_dir: str, source: str = SOURCE) -> DataFrame:
     """(node, hops): least number of edges from the source, weights ignored."""
-    return G.bfs_hops(spark, valid_edges(spark, tables_dir), source,
+    edges = stage(valid_edges(spark, tables_dir).select("src", "dst").distinct(), "links")
+    return G.bfs_hops(spark, edges, source,
                       scratch_path(spark, "bfs_hop_distances"), resume=False)
 
 
 def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, component) with the least node id of each undirected component."""
-    return G.weakly_connected_components(spark, valid_edges(spark, tables_dir),
-                                         scratch_path(spark, "weakly_connected_components"),
-                                         resume=False)
+    return connected_components(valid_edges(spark, tables_dir).select("src", "dst"))
 
 
 def shortest_paths_job(spark: SparkSession, edge_raw: DataFrame, output_dir: str,
                        source: str = SOURCE, cap: int | None = CAP) -> None:
     """Edge lines to the ordered route report, as one text file.
 
-    ``output_dir`` receives ``quarantine`` (malformed lines), ``edges``, the
-    per-round state under ``rounds`` and ``report``. Rerunning with the same
-    ``output_dir`` resumes from the last finished round.
+    ``output_dir`` receives ``quarantine`` (malformed lines), ``report``, and a
+    work folder with the edges and the state of each round. The work folder is
+    named for the input's content, the source and the cap: a run that was
+    stopped goes on from its last finished round, and any other run starts anew.
     """
     out = output_dir.rstrip("/")
+    work = f"{out}/work-{content_mark(edge_raw, source, cap)}"
     write_table(malformed_rows(edge_raw, EDGES), f"{out}/quarantine", mode="overwrite")
-    try:
-        dedup = spark.read.parquet(f"{out}/edges")
-    except Exception:
-        write_table(G.deduplicate_edges(typed_rows(edge_raw, EDGES)), f"{out}/edges",
+    if not is_complete(spark, f"{work}/edges"):
+        write_table(G.deduplicate_edges(typed_rows(edge_raw, EDGES)), f"{work}/edges",
                     mode="overwrite")
-        dedup = spark.read.parquet(f"{out}/edges")
-    routes = G.single_source_routes(spark, dedup, source, f"{out}/rounds", cap)
+    dedup = spark.read.parquet(f"{work}/edges")
+    routes = G.single_source_routes(spark, dedup, source, f"{work}/rounds", cap)
     write_text_report(G.route_report(routes), "line", G.report_order(), f"{out}/report",
                       mode="overwrite", single_file=True)
 

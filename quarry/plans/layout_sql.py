@@ -37,7 +37,7 @@ PARSED_MARK_LINES_SQL = _typed("mark_lines", ",", ["id", "assign_1", "assign_2"]
                                ["assign_1", "assign_2"])
 PARSED_RATING_LINES_SQL = _typed(
     "rating_lines", "::", ["user_id", "item", "rating"], ["rating"],
-    extra=(", CASE WHEN regexp_full_match(f[4], '[0-9]+') AND length(ltrim(f[4], '0')) <= 12 "
+    extra=(", CASE WHEN regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS BIGINT) <= 9223372036854 "
            "THEN to_timestamp(CAST(f[4] AS BIGINT)) END AS rated_at"))
 PARSED_EDGE_LINES_SQL = _typed("edge_lines", ",", ["src", "dst", "weight"], ["weight"])
 

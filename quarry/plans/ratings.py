@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.functions.fields import utc_day
 from quarry.operators import pairs as P
 from quarry.operators.merge import last_per_key
 from quarry.plans.ingest import ingest_ratings
 from quarry.plans.layout_sql import VALID_RATINGS_SQL
 from quarry.session import scratch_path
 from quarry.sources.layouts import RATINGS, malformed_rows, typed_rows
-from quarry.sources.sinks import write_table, write_text_report
+from quarry.sources.sinks import content_mark, stage_for, write_table, write_text_report
 
+# First second after the last date that SQL can name.
+END_OF_YEAR_9999 = 253_402_300_800
 TOP_CO_RATED_K = 10
 
 
@@ -67,24 +70,27 @@ def co_rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co_rated_pairs_from_histories(histories)
 
 
-def co_rated_pairs_job(spark: SparkSession, rating_raw: DataFrame, output_dir: str,
-                       resume: bool = True) -> None:
+def user_histories_job(spark: SparkSession, rating_raw: DataFrame, output_dir: str) -> None:
+    """Ratings to the report of user histories, one line per user in order of
+    user_id, replacing earlier output. Malformed lines go to ``quarantine``."""
+    out = output_dir.rstrip("/")
+    write_table(malformed_rows(rating_raw, RATINGS), f"{out}/quarantine", "overwrite")
+    histories = P.user_histories(typed_rows(rating_raw, RATINGS))
+    lines = histories.select("user_id", F.concat_ws("\t", "user_id", P.render_history(F.col("items"))).alias("line"))
+    write_text_report(lines, "line", ["user_id"], f"{out}/report", mode="overwrite")
+
+
+def co_rated_pairs_job(spark: SparkSession, rating_raw: DataFrame, output_dir: str) -> None:
     """Ratings to the pair report, replacing earlier output of the job.
 
     Writes ``histories`` (Parquet), ``report`` (text ordered by item1, item2)
-    and ``quarantine`` under ``output_dir``. With ``resume``, finished
-    histories from an interrupted run are reused instead of recomputed.
+    and ``quarantine`` under ``output_dir``. Histories that a stopped run had
+    finished for the same input are used again.
     """
-    hist_path = f"{output_dir.rstrip('/')}/histories"
-    histories = None
-    if resume:
-        try:
-            histories = spark.read.parquet(hist_path)
-        except Exception:
-            histories = None
-    if histories is None:
-        write_table(malformed_rows(rating_raw, RATINGS), f"{output_dir}/quarantine", "overwrite")
-        histories = stage(spark, P.user_histories(typed_rows(rating_raw, RATINGS)), hist_path)
+    out = output_dir.rstrip("/")
+    write_table(malformed_rows(rating_raw, RATINGS), f"{out}/quarantine", "overwrite")
+    histories = stage_for(spark, P.user_histories(typed_rows(rating_raw, RATINGS)),
+                          f"{out}/histories", content_mark(rating_raw))
     pairs = co_rated_pairs_from_histories(histories)
     write_text_report(pairs, "line", ["item1", "item2"], f"{output_dir}/report", mode="overwrite")
 
@@ -130,17 +136,17 @@ def item_pair_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFra
         "user_id", P.strip_parentheses(F.col("item")).alias("item"), "rating", "line_id")
     latest = last_per_key(r, ["user_id", "item"], ["rating"])
     norms = latest.groupBy("item").agg(
-        F.sum(F.col("rating").cast("bigint") * F.col("rating")).alias("sq"))
+        F.sum(F.col("rating").cast("decimal(20,0)") * F.col("rating").cast("decimal(10,0)")).alias("sq"))
     pairs = P.distinct_item_pairs(latest, ("rating",))
     dots = pairs.groupBy("item1", "item2").agg(
         F.count(F.lit(1)).alias("n_common"),
-        F.sum(F.col("rating1").cast("bigint") * F.col("rating2")).alias("dot"))
+        F.sum(F.col("rating1").cast("decimal(20,0)") * F.col("rating2").cast("decimal(10,0)")).alias("dot"))
     n1 = norms.select(F.col("item").alias("item1"), F.col("sq").alias("sq1"))
     n2 = norms.select(F.col("item").alias("item2"), F.col("sq").alias("sq2"))
     denom = F.sqrt(F.col("sq1").cast("double")) * F.sqrt(F.col("sq2").cast("double"))
     return (dots.join(n1, "item1").join(n2, "item2")
             .select("item1", "item2", "n_common",
-                    F.when(denom != 0, F.col("dot") / denom).alias("cosine")))
+                    F.when(denom != 0, F.col("dot").cast("double") / denom).alias("cosine")))
 
 
 def top_co_rated_items(spark: SparkSession, tables_dir: str, k: int = TOP_CO_RATED_K) -> DataFrame:
@@ -163,6 +169,17 @@ def item_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("rating").alias("max_rating"))
 
 
+def item_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(item, month, n_ratings, mean_rating) by UTC month of rating time.
+
+    Ratings without a time, or with one after the year 9999, are left out.
+    """
+    day = utc_day(F.col("rated_at"))
+    timed = valid_ratings(spark, tables_dir).where(F.unix_seconds("rated_at") < END_OF_YEAR_9999)
+    return timed.groupBy("item", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+
+
 def user_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(user_id, n_ratings, n_items, mean_rating, first_rated_at, last_rated_at)."""
     return valid_ratings(spark, tables_dir).groupBy("user_id").agg(
@@ -264,6 +281,12 @@ SELECT item, count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT AS n
 FROM {_V} GROUP BY item
 """
 
+ITEM_RATING_DRIFT_SQL = f"""
+SELECT item, date_trunc('month', rated_at AT TIME ZONE 'UTC')::DATE AS month,
+       count(*)::BIGINT AS n_ratings, avg(rating) AS mean_rating
+FROM {_V} WHERE epoch(rated_at) < {END_OF_YEAR_9999} GROUP BY ALL
+"""
+
 USER_RATING_SUMMARY_SQL = f"""
 SELECT user_id, count(*)::BIGINT AS n_ratings, count(DISTINCT item)::BIGINT AS n_items,
        avg(rating) AS mean_rating, min(rated_at) AS first_rated_at,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import fill_missing, full_outer_merge, last_per_key, top_k
+from quarry.operators.merge import fill_missing, full_outer_merge, last_per_key, top_k, union_inputs
 from quarry.plans.ingest import ingest_marks, ingest_students
 from quarry.plans.layout_sql import VALID_MARKS_SQL, VALID_STUDENTS_SQL
 from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
@@ -53,6 +53,14 @@ def student_marks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_lines(merged_student_marks(spark, tables_dir))
 
 
+def all_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, name, assign_1, assign_2): every valid student and mark line in the
+    layout of the merged report, with defaults for what its input lacks."""
+    students = ingest_students(spark, tables_dir).select("id", "name")
+    marks = ingest_marks(spark, tables_dir).select("id", "assign_1", "assign_2")
+    return union_inputs(students, marks, {"name": "", "assign_1": -1, "assign_2": -1})
+
+
 def unmatched_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, side) for ids present among students or marks but not both."""
     students = ingest_students(spark, tables_dir).select("id").distinct()
@@ -124,6 +132,11 @@ SELECT coalesce(s.id, m.id) AS id, coalesce(s.name, '') AS name,
 FROM ({_LATEST_STUDENTS}) s FULL OUTER JOIN ({_LATEST_MARKS}) m ON s.id = m.id
 """
 
+ALL_STUDENT_RECORDS_SQL = f"""
+SELECT id, name, -1 AS assign_1, -1 AS assign_2 FROM ({VALID_STUDENTS_SQL})
+UNION ALL SELECT id, '', assign_1, assign_2 FROM ({VALID_MARKS_SQL})
+"""
+
 STUDENT_MARKS_REPORT_SQL = f"""
 SELECT id, name, assign_1, assign_2,
        id || chr(9) || name || ' ' || assign_1 || ' ' || assign_2 AS line

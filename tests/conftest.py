@@ -26,19 +26,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def raw_lines(spark, lines, file_name="f.txt"):
-    """A raw line table (line_id, file_name, line_no, line, landed_at) from text lines."""
-    import datetime
-    landed = datetime.datetime(2025, 1, 1)
-    rows = [(i + 1, file_name, i + 1, line, landed) for i, line in enumerate(lines)]
-    return spark.createDataFrame(
-        rows, "line_id bigint, file_name string, line_no int, line string, landed_at timestamp")
-
-
-def corpus(spark, lines, doc_name="doc.txt"):
-    import datetime
-    landed = datetime.datetime(2025, 1, 1)
-    rows = [(doc_name, i + 1, line, landed) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "doc_name string, line_no int, line string, landed_at timestamp")

@@ -4,8 +4,9 @@ import itertools
 
 import pytest
 
-from conftest import raw_lines
+from support import raw_lines
 from quarry.operators import graph as G
+from quarry.operators.components import connected_components
 from quarry.sources.layouts import EDGES, typed_rows
 
 
@@ -93,11 +94,38 @@ def test_hop_limit(spark, tmp_path):
     assert got == {"N0": (0, 0), "A": (10, 1), "B": (1, 1), "C": (2, 2)}
 
 
+def test_hop_limit_keeps_routes_beside_chains(spark, tmp_path):
+    """A dearer route with fewer edges leads on where the cheapest one is too long."""
+    lines = ["N0,u,10", "N0,a,1", "a,u,1", "u,x,1", "x,y,1"]
+    routes = G.shortest_paths(spark, dedup(spark, lines), ["N0"], str(tmp_path / "w"),
+                              max_hops=3, resume=False)
+    got = {r.node: (r.distance, r.hops) for r in routes.collect()}
+    assert got == {"N0": (0, 0), "u": (2, 2), "a": (1, 1), "x": (3, 3), "y": (12, 3)}
+
+
+@pytest.mark.parametrize("k", [1, 2, 4])
+def test_hop_limit_matches_brute_force_with_negative_cycles(spark, tmp_path, k):
+    import random
+    rng = random.Random(k)
+    nodes = [f"N{i}" for i in range(7)]
+    weights = {(a, b): rng.randint(-3, 9) for a in nodes for b in nodes if a != b and rng.random() < 0.4}
+    walks, best = {("N0",): 0}, {}
+    for _ in range(k):
+        walks = {(*w, b): d + x for w, d in walks.items() for (a, b), x in weights.items() if w[-1] == a}
+        for w, d in walks.items():
+            best[w[-1]] = min(best.get(w[-1], (d, len(w) - 1, w)), (d, len(w) - 1, w))
+    best.pop("N0", None)
+    routes = G.shortest_paths(spark, dedup(spark, [f"{a},{b},{x}" for (a, b), x in weights.items()]),
+                              ["N0"], str(tmp_path / "w"), max_hops=k, resume=False)
+    got = {r.node: (r.distance, r.hops, tuple(r.path)) for r in routes.collect() if r.node != "N0"}
+    assert got == best
+
+
 def test_resume_continues_from_written_rounds(spark, tmp_path):
     chain = [f"N{i},N{i + 1},1" for i in range(20)]
     d = dedup(spark, chain)
     work = str(tmp_path / "w")
-    partial = G.shortest_paths(spark, d, ["N0"], work, max_rounds=2, resume=False)
+    partial = G.shortest_paths(spark, d, ["N0"], work, max_rounds=2)
     assert partial.count() < 21
     resumed = G.shortest_paths(spark, d, ["N0"], work, resume=True)
     assert {r.node: r.distance for r in resumed.collect()} == {f"N{i}": i for i in range(21)}
@@ -122,8 +150,7 @@ def test_bfs_and_components_match_brute_force(spark, tmp_path):
         expect.update({n: depth for n in frontier})
     assert hops == expect
     comps = {r.node: r.component for r in
-             G.weakly_connected_components(spark, edges, str(tmp_path / "c"),
-                                           resume=False).collect()}
+             connected_components(edges.select("src", "dst")).collect()}
     parent = {}
 
     def find(x):

@@ -1,7 +1,7 @@
 # The raw lines below, malformed ones included, are made up for these tests.
 from pyspark.sql import functions as F
 
-from conftest import raw_lines
+from support import raw_lines
 from quarry.functions.fields import split_fields
 from quarry.sources.layouts import EDGES, MARKS, RATINGS, STUDENTS, malformed_rows, typed_rows
 

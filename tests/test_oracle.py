@@ -10,10 +10,6 @@ from support import assert_same_rows, duckdb_over_tables, rows_of_duckdb, rows_o
 MODULES = ["quarry.plans.text", "quarry.plans.ingest", "quarry.plans.students",
            "quarry.plans.ratings", "quarry.plans.graph"]
 TABLES = ["corpus_lines", "student_lines", "mark_lines", "rating_lines", "edge_lines"]
-# Queries that iterate over the whole graph; on the odd tables they run long,
-# so they are checked on the smallest sample only.
-ITERATIVE = {"single_source_shortest_paths", "shortest_paths_report", "shortest_path_tree",
-             "multi_source_shortest_paths", "bfs_hop_distances"}
 
 
 def oracle_pairs():
@@ -27,9 +23,11 @@ def oracle_pairs():
                 yield attr[:-4].lower(), fn, getattr(module, attr)
 
 
+# On the odd tables its 32 sources take minutes; the loop runs there from one source.
+LONG = ("odd", "multi_source_shortest_paths")
+
 CASES = [(folder, name, fn, sql) for folder in ["sf0.001", "odd"]
-         for name, fn, sql in oracle_pairs()
-         if not (folder == "odd" and name in ITERATIVE)]
+         for name, fn, sql in oracle_pairs() if (folder, name) != LONG]
 
 
 @pytest.mark.parametrize("folder,name,fn,sql", CASES, ids=[f"{c[0]}-{c[1]}" for c in CASES])

@@ -3,9 +3,9 @@ import os
 
 from hypothesis import given, settings, strategies as st
 
-from conftest import raw_lines
+from support import raw_lines
 from quarry.operators import pairs as P
-from quarry.plans.ratings import co_rated_pairs_from_histories, co_rated_pairs_job
+from quarry.plans.ratings import co_rated_pairs_from_histories, co_rated_pairs_job, item_pair_cosine_similarity
 from quarry.sources.layouts import RATINGS, typed_rows
 
 
@@ -70,3 +70,17 @@ def test_history_render(spark):
     hist = P.user_histories(typed_rows(raw_lines(spark, ["U::10::+4", "U::9::1"]), RATINGS))
     assert hist.select(P.render_history(hist["items"]).alias("v")).first().v == "[(10,4),(9,1)]"
     assert co_rated_pairs_from_histories(hist).first().line == "(10,9)\t[(U,4,1)]"
+
+
+def test_thirteen_digit_time_is_kept(spark):
+    rows = typed_rows(raw_lines(spark, ["U::M::3::1650778791000", "U::M::3::99999999999999999999"]), RATINGS)
+    seconds = [r[0] for r in rows.orderBy("line_id").selectExpr("unix_seconds(rated_at)").collect()]
+    assert seconds == [1650778791000, None]
+
+
+def test_cosine_of_the_greatest_ratings(spark, tmp_path):
+    """Sums of products of 32-bit ratings may exceed 64 bits."""
+    lines = [f"U{u}::{item}::2147483647" for u in range(4) for item in ("A", "B")]
+    raw_lines(spark, lines).write.parquet(str(tmp_path / "rating_lines.parquet"))
+    row = item_pair_cosine_similarity(spark, str(tmp_path)).first()
+    assert (row.n_common, round(row.cosine, 12)) == (4, 1.0)

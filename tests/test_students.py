@@ -1,7 +1,7 @@
 # Student and mark lines below are made up for these tests.
 import os
 
-from conftest import raw_lines
+from support import raw_lines
 from quarry.plans.students import merge_students_marks, report_lines, student_marks_job
 from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import corpus
+from support import corpus
 from quarry.functions.tokens import space_tokens, token_count
 from quarry.operators import text as ops
 from quarry.plans.text import word_count_report
