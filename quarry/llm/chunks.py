@@ -18,7 +18,7 @@ import pyarrow as pa
 #: Characters of text that a task handles at a time.
 SLICE_CHARS = 1_000_000
 #: Distinct chunks after which a task starts its table anew.
-MAX_CHUNKS = 200_000
+MAX_CHUNKS = 400_000
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:

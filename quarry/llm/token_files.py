@@ -95,13 +95,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids.
 
-    Positions come from one sum per file. Columns that are not used, and pages
+    Positions come from one sum per file, few enough to broadcast. Columns that are not used, and pages
     that a filter on doc_id rules out, are not read.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     before = F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")
-    return files.join(totals.select("part", before.alias("before")), "part").select(
+    return files.join(F.broadcast(totals.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
         F.col("n_tokens").cast("bigint").alias("n_tokens"), "ids")
 
