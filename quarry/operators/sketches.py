@@ -3,9 +3,9 @@
 A MinHash signature of a set holds, for each of ``n_hashes`` hash functions,
 the least hash of any member. Two sets agree on one position with probability
 equal to their Jaccard similarity, so the share of agreeing positions
-estimates it. Signatures are built with a ``groupBy(key, hash index).min``,
-which Spark aggregates partially on every partition: a key with a huge set
-costs n_hashes numbers per partition, never the set itself.
+estimates it. Signatures are built with one minimum per hash function, which
+Spark aggregates partially on every partition: a key with a huge set costs
+n_hashes numbers per partition, never the set itself.
 
 Banding splits a signature into ``bands`` runs of ``rows`` positions; keys
 that agree on a whole band become candidate pairs. A pair with similarity s is
@@ -21,12 +21,8 @@ from pyspark.sql import functions as F
 def minhash_signatures(members: DataFrame, key: str, member: str, n_hashes: int,
                        seed: int = 0) -> DataFrame:
     """(key, sig ARRAY<BIGINT>) with ``n_hashes`` minimum hashes per key."""
-    idx = F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("j")
-    hashed = members.select(key, member, idx).select(
-        key, "j", F.xxhash64(F.col(member), F.col("j") + F.lit(seed)).alias("h"))
-    mins = hashed.groupBy(key, "j").agg(F.min("h").alias("h"))
-    grouped = mins.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("j", "h"))).alias("s"))
-    return grouped.select(key, F.transform("s", lambda e: e["h"]).alias("sig"))
+    least = [F.min(F.xxhash64(F.col(member), F.lit(j + seed))) for j in range(n_hashes)]
+    return members.groupBy(key).agg(F.array(*least).alias("sig"))
 
 
 def band_candidates(signatures: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
@@ -53,17 +49,18 @@ def exact_pair_jaccard(candidates: DataFrame, members: DataFrame, key: str,
     """(k1, k2, jaccard) computed exactly for the candidate pairs only.
 
     ``members`` is unique on (key, member). Each candidate is expanded by the
-    members of its first key and matched against the members of the second,
-    so the work is bounded by the candidates, never by all pairs.
+    members of its smaller set, which are looked up in the larger one, so a very
+    large set is never copied for its small partners.
     """
     sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    left = members.select(F.col(key).alias("k1"), F.col(member).alias("m"))
-    right = members.select(F.col(key).alias("k2"), F.col(member).alias("m"))
-    common = (candidates.join(left, "k1").join(right, ["k2", "m"])
-              .groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("common")))
-    s1 = sizes.select(F.col(key).alias("k1"), F.col("n").alias("n1"))
-    s2 = sizes.select(F.col(key).alias("k2"), F.col("n").alias("n2"))
-    scored = (candidates.join(common, ["k1", "k2"], "left").join(s1, "k1").join(s2, "k2")
-              .select("k1", "k2", F.coalesce(F.col("common"), F.lit(0)).alias("common"), "n1", "n2"))
-    return scored.select("k1", "k2", (F.col("common") / (F.col("n1") + F.col("n2") - F.col("common")))
+    n1, n2 = (sizes.select(F.col(key).alias(k), F.col("n").alias(n)) for k, n in (("k1", "n1"), ("k2", "n2")))
+    first_is_smaller = F.col("n1") <= F.col("n2")
+    sized = candidates.join(n1, "k1").join(n2, "k2").select(
+        "*", F.when(first_is_smaller, F.col("k1")).otherwise(F.col("k2")).alias("small"),
+        F.when(first_is_smaller, F.col("k2")).otherwise(F.col("k1")).alias("large"))
+    few = members.select(F.col(key).alias("small"), F.col(member).alias("m"))
+    many = members.select(F.col(key).alias("large"), F.col(member).alias("m"), F.lit(1).alias("shared"))
+    common = (sized.join(few, "small").join(many, ["large", "m"], "left")
+              .groupBy("k1", "k2", "n1", "n2").agg(F.count("shared").alias("common")))
+    return common.select("k1", "k2", (F.col("common") / (F.col("n1") + F.col("n2") - F.col("common")))
                          .alias("jaccard"))

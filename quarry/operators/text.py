@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import (is_blank, normalized_pieces, space_tokens,
                                      token_count, trim_edge_punctuation)
+from quarry.session import stage
 
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line",
@@ -64,20 +65,20 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     """(doc_name, word, tf, idf, tf_idf) with tf = count / tokens of the document
     and idf = ln(N / documents containing the word), N = distinct documents.
 
-    N is a single number computed first; the per-document totals are a window
-    over documents (bounded by document size), and document frequency is an
-    aggregate joined back on the word, where adaptive execution splits any
-    skewed word partition.
+    N is a single number computed first, and the per-document totals are a
+    window over documents. The counts and the document frequencies are staged
+    before they are joined on the word: the corpus is tokenised once, and both
+    sides of the join are plain scans, so that adaptive execution can split the
+    partition of a word that most documents contain.
     """
     from pyspark.sql.window import Window
     n_docs_total = lines.select("doc_name").distinct().count()
-    counts = word_count_per_document(lines)
-    with_total = counts.withColumn(
-        "total", F.sum("count").over(Window.partitionBy("doc_name")))
-    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    counts = stage(word_count_per_document(lines).withColumn(
+        "total", F.sum("count").over(Window.partitionBy("doc_name"))), "document-words")
+    doc_freq = stage(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs")), "document-frequency")
     tf = F.col("count") / F.col("total")
     idf = F.log(F.lit(float(n_docs_total)) / F.col("n_docs"))
-    return (with_total.join(doc_freq, "word")
+    return (counts.join(doc_freq, "word")
             .select("doc_name", "word", tf.alias("tf"), idf.alias("idf"),
                     (tf * idf).alias("tf_idf")))
 
@@ -144,37 +145,21 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_est"))
 
 
-def heavy_hitters(tokens: DataFrame, phi: float, total: int,
-                  token_col: str = "word") -> DataFrame:
-    """(word, count_est) for tokens whose frequency is at least ``phi * total``.
+def heavy_hitters(tokens: DataFrame, phi: float, token_col: str = "word") -> DataFrame:
+    """(word, count_est) for tokens that make up at least ``phi`` of all occurrences.
 
-    ``total`` is the number of token occurrences. Each partition keeps a
-    Misra-Gries summary of ``ceil(4 / phi)`` counters, updated one Arrow batch
-    at a time, so memory per task is bounded whatever the number of distinct
-    tokens. The summaries of all partitions are summed per token: each estimate
-    is below the true count by at most phi * total / 4. Tokens estimated at
-    3/4 phi * total or more are reported, so every token at phi * total appears
-    and none below half of it does.
+    Spark's frequent-items sketch keeps a bounded number of counters per task and
+    overestimates a count by at most 3.5 / size of all occurrences. The size
+    chosen here is above 20 / phi, an error below phi / 5: every token at ``phi``
+    appears, and none below four fifths of it. ``phi`` must be at least 1.5e-5,
+    where the sketch reaches its largest size.
     """
-    import pandas as pd
-
-    capacity = math.ceil(4 / phi)
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            merged = summary.add(batch[token_col].value_counts(), fill_value=0).astype("int64")
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged
-        yield pd.DataFrame({"word": summary.index.astype(object),
-                            "count_est": summary.values.astype("int64")})
-
-    summaries = tokens.select(F.col(token_col)).mapInPandas(
-        summarize, "word string, count_est long")
-    return (summaries.groupBy("word").agg(F.sum("count_est").alias("count_est"))
-            .where(F.col("count_est") >= F.lit(0.75 * phi * total)))
+    summary = tokens.agg(
+        F.call_function("approx_top_k", F.col(token_col), F.lit(math.ceil(1.25 / phi)),
+                        F.lit(math.ceil(15 / phi))).alias("top"),
+        F.count(token_col).alias("total"))
+    return (summary.select("total", F.inline("top").alias("word", "count_est"))
+            .where(F.col("count_est") >= F.col("total") * phi).select("word", "count_est"))
 
 
 def total_tokens(lines: DataFrame) -> int:

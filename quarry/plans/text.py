@@ -74,8 +74,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str,
                      phi: float = HEAVY_HITTER_PHI) -> DataFrame:
     """Heavy-hitter tokens with estimated counts, from bounded per-task summaries."""
-    lines = corpus(spark, tables_dir)
-    return ops.heavy_hitters(ops.tokenize(lines), phi, ops.total_tokens(lines))
+    return ops.heavy_hitters(ops.tokenize(corpus(spark, tables_dir)), phi)
 
 
 def word_count_report(lines: DataFrame, output_path: str) -> None:

@@ -2,12 +2,11 @@
 
 Every job reads a folder of Parquet files in the raw line table shape with
 ``readStream`` and an explicit schema, and processes each micro-batch with
-``foreachBatch``. A batch writes its output to ``<table>/batch_id=<n>`` with
-overwrite, so a batch replayed after a failure replaces its own output and
-nothing is counted twice; the stream checkpoint records which files were
-read, so a restarted job continues where it stopped.
+``foreachBatch``. The stream checkpoint records which files were read, so a
+restarted job continues where it stopped, and a batch replayed after a failure
+replaces its own output, so nothing is counted twice.
 
-Tables written this way are change logs read with merge-on-read:
-``read_sums`` adds up per-batch partial counts and ``read_latest`` keeps the
-row with the greatest order column per key.
+Results are tables with one row per key, brought up to date by every batch and
+read with ``changelog.read_current``. Malformed lines and newly ingested rows go
+to change logs, which only grow.
 """

@@ -97,7 +97,7 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(5)
     phi = 0.02
     total = len(words)
-    got = {r.word: r.count_est for r in ops.heavy_hitters(df, phi, total).collect()}
+    got = {r.word: r.count_est for r in ops.heavy_hitters(df, phi).collect()}
     exact = {"hot": 500, "warm": 120, "cool": 40}
     for w, c in exact.items():
         if c >= phi * total:
