@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 def minhash_signatures(members: DataFrame, key: str, member: str, n_hashes: int,
                        seed: int = 0) -> DataFrame:
     """(key, sig ARRAY<BIGINT>) with ``n_hashes`` minimum hashes per key."""
-    least = [F.min(F.xxhash64(F.col(member), F.lit(j + seed))) for j in range(n_hashes)]
-    return members.groupBy(key).agg(F.array(*least).alias("sig"))
+    hashed = members.select(key, F.xxhash64(member).alias("h"))
+    least = [F.min(F.xxhash64("h", F.lit(j + seed))) for j in range(n_hashes)]
+    return hashed.groupBy(key).agg(F.array(*least).alias("sig"))
 
 
 def band_candidates(signatures: DataFrame, key: str, bands: int, rows: int) -> DataFrame:

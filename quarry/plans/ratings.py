@@ -319,6 +319,18 @@ def approx_distinct_raters_per_item(spark: SparkSession, tables_dir: str,
     return r.groupBy("item").agg(est.alias("n_users_est"))
 
 
+def _items_with_raters(spark: SparkSession, tables_dir: str, least: int) -> DataFrame:
+    """(user_id, item) of the items that at least ``least`` users rated.
+
+    Both sides of the semi-join are staged, so that adaptive execution can split
+    the partition of an item that very many users rated.
+    """
+    ui = stage(spark, _stripped_user_items(spark, tables_dir), scratch_path(spark, "item_raters"))
+    frequent = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    return ui.join(stage(spark, frequent.select("item"), scratch_path(spark, "frequent_items")),
+                   "item", "left_semi")
+
+
 def approx_item_pair_support(spark: SparkSession, tables_dir: str,
                              s: int = PAIR_SUPPORT_MIN) -> DataFrame:
     """(item1, item2, n_users_est) for pairs rated by at least ``s`` common users.
@@ -327,10 +339,7 @@ def approx_item_pair_support(spark: SparkSession, tables_dir: str,
     have ``s`` users, so pairs are generated among those items only. The
     estimate is the exact count over the surviving items.
     """
-    ui = _stripped_user_items(spark, tables_dir)
-    frequent = ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= s)
-    kept = ui.join(frequent.select("item"), "item", "left_semi")
-    return (_support(kept).where(F.col("n_users") >= s)
+    return (_support(_items_with_raters(spark, tables_dir, s)).where(F.col("n_users") >= s)
             .select("item1", "item2", F.col("n_users").alias("n_users_est")))
 
 
@@ -347,10 +356,8 @@ def approx_item_jaccard(spark: SparkSession, tables_dir: str,
     exact and pairs below the threshold are dropped.
     """
     from quarry.operators.sketches import band_candidates, exact_pair_jaccard, minhash_signatures
-    ui = _stripped_user_items(spark, tables_dir)
-    members = stage(spark, ui.join(
-        ui.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users)
-        .select("item"), "item", "left_semi"), scratch_path(spark, "item_raters"))
+    members = stage(spark, _items_with_raters(spark, tables_dir, min_users),
+                    scratch_path(spark, "frequent_item_raters"))
     sigs = stage(spark, minhash_signatures(members, "item", "user_id", bands * rows),
                  scratch_path(spark, "item_signatures"))
     cand = band_candidates(sigs, "item", bands, rows)

@@ -124,7 +124,7 @@ FROM (SELECT doc_name, unnest({_TOKENS}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
-TF_IDF_SQL = f"""
+TF_IDF_SCORES_SQL = f"""
 WITH c AS ({WORD_COUNT_PER_DOCUMENT_SQL}),
 t AS (SELECT doc_name, sum(count) AS total FROM c GROUP BY doc_name),
 d AS (SELECT word, count(*) AS n_docs FROM c GROUP BY word),
