@@ -43,13 +43,13 @@ def is_blank(line: Column) -> Column:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def normalized_pieces(lines: pd.Series) -> pd.Series:
-    """NFC-normalise, lower-case and split each line at runs of Unicode white space.
+def normalized_pieces(texts: pd.Series) -> pd.Series:
+    """NFC-normalise, lower-case and split each text at runs of Unicode white space.
 
     Spark has no Unicode normalisation function, so this one step runs in
     Python over Arrow batches; trimming and counting stay in the JVM.
     """
-    return lines.map(lambda s: unicodedata.normalize("NFC", s).lower().split())
+    return texts.map(lambda s: unicodedata.normalize("NFC", s).lower().split())
 
 
 def trim_edge_punctuation(word: Column) -> Column:

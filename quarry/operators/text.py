@@ -132,11 +132,17 @@ def document_stats(lines: DataFrame) -> DataFrame:
 
 def normalized_word_count(lines: DataFrame) -> DataFrame:
     """(word, count) after NFC normalisation, lower-casing, white-space splitting
-    and trimming of leading and trailing non-alphanumeric characters."""
-    pieces = lines.select(F.explode(normalized_pieces(F.col("line"))).alias("piece"))
-    words = pieces.select(trim_edge_punctuation(F.col("piece")).alias("word")).where(
+    and trimming of leading and trailing non-alphanumeric characters.
+
+    The stretches between single spaces are counted as they stand, and only the
+    distinct ones are normalised: no step of it looks across a space.
+    """
+    raw = (lines.select(F.explode(F.split("line", " ")).alias("raw"))
+           .groupBy("raw").agg(F.count(F.lit(1)).alias("n")))
+    pieces = raw.select("n", F.explode(normalized_pieces(F.col("raw"))).alias("piece"))
+    words = pieces.select("n", trim_edge_punctuation(F.col("piece")).alias("word")).where(
         F.col("word") != "")
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return words.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
