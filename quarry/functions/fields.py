@@ -1,4 +1,4 @@
-"""Splitting delimited lines into fields, the way the original line parsers do.
+"""Splitting delimited lines into fields and reading integers from them.
 
 A line is split on every occurrence of its delimiter, scanning left to right.
 Leading and inner empty fields are kept; trailing empty fields are dropped.
