@@ -20,9 +20,9 @@ from quarry.operators.iterate import iterate_to_fixpoint
 from quarry.operators.merge import last_per_key
 
 
-# A frontier of at most this many rows is broadcast to the edge join; the count
-# comes from the previous round, so the broadcast size is known, not guessed.
-BROADCAST_FRONTIER_ROWS = 100_000
+# A frontier of at most this many bytes is broadcast to the edge join; the size
+# was measured in the previous round, routes included.
+BROADCAST_FRONTIER_BYTES = 32 << 20
 
 
 class _Views:
@@ -54,8 +54,8 @@ class _Views:
             self.spark.catalog.dropTempView(name)
 
 
-def _join_hint(n_changed: int) -> str:
-    return "/*+ BROADCAST(f) */" if n_changed <= BROADCAST_FRONTIER_ROWS else ""
+def _join_hint(changed_bytes: int) -> str:
+    return "/*+ BROADCAST(f) */" if changed_bytes <= BROADCAST_FRONTIER_BYTES else ""
 
 
 class NegativeCycleError(RuntimeError):
@@ -185,13 +185,13 @@ def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None):
     """
     where = "f.changed" if cap is None else f"f.changed AND f.distance + e.reach < {int(cap)}"
 
-    def step(state: DataFrame, n_changed: int) -> DataFrame:
+    def step(state: DataFrame, changed_bytes: int) -> DataFrame:
         state_view, edges_view = views.bind_state(state), views["edges"]
         return spark.sql(f"""
             WITH best AS (
               SELECT source, node, min(named_struct('distance', distance, 'hops', hops,
                                                     'path', path)) AS c
-              FROM (SELECT {_join_hint(n_changed)} f.source, e.dst AS node,
+              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node,
                            f.distance + e.weight AS distance, f.hops + e.hops AS hops,
                            concat(f.path, e.via, array(e.dst)) AS path
                     FROM {state_view} f JOIN {edges_view} e ON f.node = e.src
@@ -209,6 +209,12 @@ def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None):
     return step
 
 
+def _route_bytes():
+    """Memory of a state row, mostly its route: the node names and 16 bytes for each."""
+    return (F.octet_length(F.array_join("path", "")).cast("bigint") + 16 * F.size("path")
+            + F.octet_length("source") + F.octet_length("node") + 100)
+
+
 def _cycle_metric(n_nodes: int):
     """Observed each round: a source whose changed route repeats a node or has
     at least as many edges as there are nodes, which only a negative cycle allows."""
@@ -277,7 +283,7 @@ def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str]
     views = _Views(spark, edges=edges)
     try:
         state, _ = iterate_to_fixpoint(spark, initial, _sssp_step(spark, views, cap),
-                                       ["source", "node"], work_dir, max_rounds=max_rounds,
+                                       ["source", "node"], _route_bytes(), work_dir, max_rounds=max_rounds,
                                        metrics=[_cycle_metric(n_nodes)],
                                        check=_fail_on_cycle if max_hops is None else None,
                                        resume=resume)
@@ -342,11 +348,11 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
 
     views = _Views(spark, pairs=pairs)
 
-    def step(state: DataFrame, n_changed: int) -> DataFrame:
+    def step(state: DataFrame, changed_bytes: int) -> DataFrame:
         state_view = views.bind_state(state)
         return spark.sql(f"""
             WITH reached AS (
-              SELECT {_join_hint(n_changed)} p.dst AS node, min(f.hops + p.hops) AS h
+              SELECT {_join_hint(changed_bytes)} p.dst AS node, min(f.hops + p.hops) AS h
               FROM {state_view} f JOIN {views["pairs"]} p ON f.node = p.src
               WHERE f.changed GROUP BY p.dst)
             SELECT s.node, IF(r.h IS NOT NULL AND (s.hops IS NULL OR r.h < s.hops), r.h, s.hops)
@@ -355,7 +361,8 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
             FROM {state_view} s LEFT JOIN reached r ON s.node = r.node""")
 
     try:
-        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], work_dir, resume=resume)
+        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], F.octet_length("node") + 64,
+                                       work_dir, resume=resume)
     finally:
         pairs.unpersist()
         views.drop()
