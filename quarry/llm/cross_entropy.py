@@ -6,59 +6,48 @@ smoothing, so a token's loss under one can be taken from its loss under the
 other. The mean difference scores a document: the lower, the more it reads like
 the target and unlike the rest.
 
-Words and word pairs are hashed into tables of fixed size, which bounds the
-models whatever the corpus. A document's own words are taken out of the counts
-before it is scored, so documents of the target gain nothing from having been
-counted there.
+Every word and every word pair of the corpus has counts of its own, in staged
+tables that grow with the corpus and are joined to the pairs of each document.
+A document's own words are taken out of the counts before it is scored, so
+documents of the target gain nothing from having been counted there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.chunks import MAX_CHUNKS, ChunkIndex, slices
-from quarry.llm.joins import checked
+from quarry.llm.joins import checked, look_up
+from quarry.session import stage
 from quarry.sources.tables import read_table
 
-#: Sizes of the tables of words and of pairs, as powers of two.
-WORD_BITS, PAIR_BITS = 18, 20
 START, END = 0, 1
 #: Pairs' worth of weight that the single word's share has in a pair's.
 BACKOFF = 5.0
-
-
-class Counts(NamedTuple):
-    """Occurrences of words and of pairs in all documents and in those of the target."""
-    words: np.ndarray  # (2, 2 ** WORD_BITS)
-    pairs: np.ndarray  # (2, 2 ** PAIR_BITS)
+#: Most keys whose counts are broadcast; all others are rare enough for a shuffled join.
+FREQUENT_KEYS = 500_000
 
 
 def word_id(word: str) -> int:
-    """A word's place in the vocabulary; the first two are the document's start and end."""
-    size = (1 << WORD_BITS) - 2
-    return 2 + xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) % size
-
-
-def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first.astype(np.uint64) << np.uint64(WORD_BITS) | second.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    """A word's 64-bit hash, which a hundred million words share with a chance of one in thousands."""
+    return int(np.uint64(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))).astype(np.int64))
 
 
 class _Reader:
-    """Turns texts into word ids, hashing each distinct word of a task once."""
+    """Numbers the words of texts, hashing each distinct word of a task once."""
 
     def __init__(self) -> None:
         self.index, self.ids = ChunkIndex(), np.empty(0, np.int64)
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(word ids of all texts between START and END, number of ids of each text)."""
+        """(places in ``ids`` of all texts' words between START and END, number of them in each text)."""
         if len(self.index) > MAX_CHUNKS:
             self.__init__()
         known = len(self.index)
@@ -66,101 +55,98 @@ class _Reader:
         special = {"": START, " ": END}
         fresh = [special[w] if w in special else word_id(w) for w in self.index.since(known)]
         self.ids = np.concatenate([self.ids, np.array(fresh, np.int64)])
-        return self.ids[numbers], sizes
-
-
-def _pairs(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, second, document) of all neighbouring ids within a document."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    within = owner[1:] == owner[:-1]
-    return ids[:-1][within], ids[1:][within], owner[1:][within]
+        return numbers.astype(np.int64), sizes
 
 
-def count(docs: DataFrame) -> Counts:
-    """Count words and pairs over rows (text, in_target).
-
-    Tasks count into tables of their own and hand on the places they have used.
-    """
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, offset = _Reader(), 1 << WORD_BITS
-        sums = np.zeros((2, offset + (1 << PAIR_BITS)), np.int64)
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column("text")):
-                target = np.array(batch.column("in_target").slice(done, len(texts)).to_pylist(), bool)
-                done += len(texts)
-                ids, sizes = reader.read(texts)
-                first, second, owner = _pairs(ids, sizes)
-                pairs = offset + pair_ids(first, second)
-                for row, words, seen in ((0, ids, pairs), (1, ids[np.repeat(target, sizes)], pairs[target[owner]])):
-                    sums[row] += np.bincount(np.concatenate([words, seen]), minlength=sums.shape[1])
-        used = np.flatnonzero(sums[0])
-        for places in np.array_split(used, max(1, len(used) >> 16)):
-            yield pa.record_batch([pa.array(places.astype(np.int32)), pa.array(sums[0][places]),
-                                   pa.array(sums[1][places])], ["place", "everywhere", "in_target"])
-
-    found = (docs.select("text", "in_target").mapInArrow(tally, "place int, everywhere bigint, in_target bigint")
-             .groupBy("place").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target"))
-             .toArrow())
-    table = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)))
-    table[:, found["place"].to_numpy()] = [found["everywhere"].to_numpy(), found["in_target"].to_numpy()]
-    return Counts(table[:, :1 << WORD_BITS], table[:, 1 << WORD_BITS:])
-
-
-def _own(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """How often each value occurs in its own document."""
-    _, inverse, counts = np.unique(owner << 32 | values, return_inverse=True, return_counts=True)
-    return counts[inverse]
-
-
-def losses(counts: Counts, ids: np.ndarray, sizes: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Mean loss per predicted token of each document, in nats: (background, target) rows.
-
-    A pair's share is its count, smoothed with the second word's share of all
-    words, which is smoothed with one occurrence of every word.
-    """
-    first, second, owner = _pairs(ids, sizes)
-    pairs = pair_ids(first, second)
-    own_pairs, own_first, own_second = _own(pairs, owner), _own(first, owner), _own(second, owner)
-    predicted = (sizes - 1)[owner]
-    result = np.zeros((2, len(sizes)))
-    for row in (0, 1):
-        held = np.ones(len(owner)) if row == 0 else target[owner].astype(float)
-        total = counts.words[row].sum() - counts.words[row][START]
-        word = ((counts.words[row][second] - held * own_second + 1)
-                / (total - held * predicted + (1 << WORD_BITS)))
-        share = ((counts.pairs[row][pairs] - held * own_pairs + BACKOFF * word)
-                 / (counts.words[row][first] - held * own_first + BACKOFF))
-        result[row] = np.bincount(owner, -np.log(share), len(sizes)) / np.maximum(sizes - 1, 1)
-    return result
-
-
-def score(docs: DataFrame, counts: Counts) -> DataFrame:
-    """Rows (doc_id, text, in_target) to doc_id, n_tokens, loss_target, loss_background and score.
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """The distinct word pairs of each row (doc_id, text, in_target), staged.
 
-    ``score`` is the target loss less the background loss; the document's end
-    counts as a token. A null or empty text has that token alone. Repeated rows
-    are each scored; an empty table gives an empty result.
+    ``row`` tells rows apart, also if they repeat a doc_id. ``n_tokens`` is the
+    number of pairs in the row, ``own`` how many are this one, ``own_first`` and
+    ``own_second`` how many have its first or its second word at that place.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader()
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, row = _Reader(), TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
             for texts in slices(batch.column("text")):
                 part = batch.slice(done, len(texts))
                 done += len(texts)
-                ids, sizes = reader.read(texts)
-                background, wanted = losses(shared.value, ids, sizes,
-                                            np.array(part.column("in_target").to_pylist(), bool))
+                words, sizes = reader.read(texts)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                within = owner[1:] == owner[:-1]
+                first, second, owner = words[:-1][within], words[1:][within], owner[1:][within]
+                known = len(reader.ids)
+                _, begin, begun = np.unique(owner * known + first, return_inverse=True, return_counts=True)
+                _, end, ended = np.unique(owner * known + second, return_inverse=True, return_counts=True)
+                _, at, own = np.unique(begin * known + second, return_index=True, return_counts=True)
+                holder = owner[at]
                 yield pa.record_batch(
-                    [part.column("doc_id"), *map(pa.array, (sizes - 1, wanted, background, wanted - background))],
-                    ["doc_id", "n_tokens", "loss_target", "loss_background", "score"])
+                    [pa.array(row + holder), part.column("doc_id").take(pa.array(holder)),
+                     part.column("in_target").take(pa.array(holder)), pa.array((sizes - 1)[holder]),
+                     pa.array(reader.ids[first[at]]), pa.array(reader.ids[second[at]]),
+                     *(pa.array(n.astype(np.int32)) for n in (own, begun[begin[at]], ended[end[at]]))],
+                    ["row", "doc_id", "in_target", "n_tokens", "first", "second", "own", "own_first", "own_second"])
+                row += len(texts)
+
+    return stage(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "in_target").mapInArrow(
+        gather, "row bigint, doc_id bigint, in_target boolean, n_tokens bigint, first bigint, second bigint, "
+                "own int, own_first int, own_second int"), "document-pairs")
+
+
+def count_pairs(found: DataFrame) -> DataFrame:
+    """(first, second, everywhere, in_target): each pair's occurrences in all documents and in the target's."""
+    return stage(found.groupBy("first", "second").agg(
+        F.sum("own").alias("everywhere"),
+        F.sum(F.when(F.col("in_target"), F.col("own")).otherwise(0)).alias("in_target")), "pair-counts")
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "in_target").mapInArrow(
-        judge, "doc_id bigint, n_tokens bigint, loss_target double, loss_background double, score double")
+
+def count_words(pairs: DataFrame) -> DataFrame:
+    """(word, everywhere, in_target): each word's occurrences; START has one in each document."""
+    sums = [F.sum(c).alias(c) for c in ("everywhere", "in_target")]
+    return stage(pairs.groupBy(F.col("second").alias("word")).agg(*sums).union(
+        pairs.where(F.col("first") == START).groupBy(F.col("first").alias("word")).agg(*sums)), "word-counts")
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text, in_target) to doc_id, n_tokens, loss_target, loss_background and score.
+
+    Losses are means per token in nats. A pair's share is its count, smoothed
+    with the second word's share of all words, which is smoothed with one
+    occurrence of every word. ``score`` is the target loss less the background
+    loss; the document's end counts as a token. A null or empty text has that
+    token alone. Repeated rows are each scored; an empty table gives an empty
+    result.
+    """
+    found = document_pairs(docs)
+    pairs = count_pairs(found)
+    words = count_words(pairs)
+    size, everywhere, in_target = words.where(F.col("word") != START).agg(
+        F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("everywhere", "in_target"))).first()
+    often = F.col("everywhere") > everywhere // FREQUENT_KEYS
+
+    frequent = words.where(often).select("word")
+    model = pairs
+    for place in ("second", "first"):
+        counts = words.select(F.col("word").alias(place), F.col("everywhere").alias(f"{place}_everywhere"),
+                              F.col("in_target").alias(f"{place}_in_target"))
+        model = look_up(model, counts, [place], frequent.withColumnRenamed("word", place))
+    model = model.withColumnRenamed("in_target", "inside")
+    scored = look_up(found, model, ["first", "second"], pairs.where(often).select("first", "second"))
+
+    def loss(pair: str, kind: str, total: int, held: Column) -> Column:
+        word = ((F.col(f"second_{kind}") - held * F.col("own_second") + 1)
+                / (F.lit(total) - held * F.col("n_tokens") + size))
+        share = ((F.col(pair) - held * F.col("own") + BACKOFF * word)
+                 / (F.col(f"first_{kind}") - held * F.col("own_first") + BACKOFF))
+        return F.sum(-F.log(share) * F.col("own")) / F.col("n_tokens")
+
+    return scored.groupBy("row", "doc_id", "n_tokens").agg(
+        loss("inside", "in_target", in_target, F.col("in_target").cast("int")).alias("loss_target"),
+        loss("everywhere", "everywhere", everywhere, F.lit(1)).alias("loss_background")).select(
+        "doc_id", "n_tokens", "loss_target", "loss_background",
+        (F.col("loss_target") - F.col("loss_background")).alias("score"))
 
 
 def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,4 +155,4 @@ def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", F.lit(True).alias("good")).distinct())
     docs = (read_table(spark, tables_dir, "documents").select("doc_id", "text").join(checked(good), "doc_id", "left")
             .select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("in_target")))
-    return score(docs, count(docs))
+    return score(docs)

@@ -137,21 +137,26 @@ def test_toxicity_of_held_out_and_odd_texts(spark, data_root, odd):
     assert toxicity.learn(docs, labels.limit(0)) is None
 
 
-def test_losses_match_plain_counting(odd):
-    counts = cross_entropy.count(odd)
-    got = {row.doc_id: row for row in cross_entropy.score(odd, counts).collect()}
-    words = [[0, *map(cross_entropy.word_id, (text or "").lower().split()), 1] for text in ODD]
-    pair = lambda a, b: int(cross_entropy.pair_ids(np.array([a]), np.array([b]))[0])
-    size = 1 << cross_entropy.WORD_BITS
+@pytest.mark.parametrize("frequent", [3, 500_000])
+def test_losses_match_plain_counting(spark, odd, monkeypatch, frequent):
+    monkeypatch.setattr(cross_entropy, "FREQUENT_KEYS", frequent)
+    # Made-up words, more of them than a table of 2 ** 18 places can tell apart.
+    many = " ".join(f"w{i}" for i in range(300_000))
+    texts = [*ODD, many, many[:1000]]
+    docs = odd.union(spark.createDataFrame([(i, texts[i], i % 2 == 0) for i in range(len(ODD), len(texts))], odd.schema))
+    got = {row.doc_id: row for row in cross_entropy.score(docs).collect()}
+    words = [["<start>", *(text or "").lower().split(), "<end>"] for text in texts]
+    size = len({w for doc in words for w in doc[1:]})
     for k, own in enumerate(words):
-        for column, chosen in (("loss_background", range(len(ODD))), ("loss_target", range(0, len(ODD), 2))):
+        for column, chosen in (("loss_background", range(len(texts))), ("loss_target", range(0, len(texts), 2))):
             others = [words[i] for i in chosen if i != k]
             single = Counter(w for doc in others for w in doc)
-            double = Counter(pair(a, b) for doc in others for a, b in zip(doc, doc[1:]))
-            total = sum(single.values()) - single[0]
-            shares = [(double[pair(a, b)] + 5 * (single[b] + 1) / (total + size)) / (single[a] + 5)
+            double = Counter(pair for doc in others for pair in zip(doc, doc[1:]))
+            total = sum(single.values()) - single["<start>"]
+            shares = [(double[a, b] + 5 * (single[b] + 1) / (total + size)) / (single[a] + 5)
                       for a, b in zip(own, own[1:])]
             assert math.isclose(got[k][column], -np.mean(np.log(shares)), rel_tol=1e-6), (k, column)
+    assert cross_entropy.score(odd.limit(0)).count() == 0
 
 
 def test_digests_of_the_piece_query(spark, data_root):
