@@ -83,8 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, changed_values) of each benchmark item in a document.
 
     ``share`` is the part of the item's windows that the document holds with
-    consistent values, LEAST_SHARE or more, and ``changed_values`` the number of
-    the item's values that differ. Null and empty texts hold nothing, nor do
+    consistent values, LEAST_SHARE or more, however often it repeats them, and
+    ``changed_values`` the number of the item's values that differ. Null and empty texts hold nothing, nor do
     items with fewer words than a window. Rows without a doc_id cannot be named
     and are left out; repeated rows count once. Without documents or items the
     result is empty.
@@ -109,9 +109,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = slots.groupBy(*passage).agg(
         F.sum((F.col("low") != F.col("high")).cast("int")).alias("broken"),
         F.sum((F.col("low") != F.col("asked")).cast("int")).alias("changed"))
-    held = matched.groupBy(*passage).agg(F.countDistinct("place").alias("held"), F.first("windows").alias("windows"))
-    share = F.least(F.sum("held") / F.first("windows"), F.lit(1.0))
-    return (held.join(values, passage, "left").where("coalesce(broken, 0) = 0")
+    share = F.countDistinct("place") / F.first("windows")
+    return (matched.join(values, passage, "left").where("coalesce(broken, 0) = 0")
             .groupBy("doc_id", "item_id").agg(share.alias("share"), F.coalesce(F.min("changed"), F.lit(0)).alias("changed_values"))
             .where(F.col("share") >= LEAST_SHARE))
 

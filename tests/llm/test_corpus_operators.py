@@ -93,6 +93,14 @@ def test_changed_questions_are_found_if_consistent(spark):
     assert decontaminate.find_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_repeated_phrases_count_once(spark):
+    phrase = "the old mill beside the river grinds corn"
+    docs = documents(spark, [(1, " and so on ".join([phrase] * 6)), (2, phrase + " for every village in this valley")])
+    benchmark = spark.createDataFrame([(1, phrase + " for every village in this valley")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert [(r.doc_id, r.share) for r in found] == [(2, 1.0)]
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("http://WWW.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("https://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
