@@ -6,6 +6,7 @@ benchmark's canonical form is looked up by hash among those of the documents.
 Where windows fit, the words behind the placeholders are compared. A
 re-parameterised question has other values, but uses each of them consistently:
 what stands for one value of the benchmark item is the same wherever it recurs.
+Where it is not, only the changed windows with that value are left out.
 
 Only SQL functions are used. Documents are never joined with each other, and a
 document's windows leave it only if they occur in the benchmark.
@@ -79,6 +80,11 @@ def _values(words: Column, forms: Column, place: Column) -> Column:
                       lambda w, f: F.when(f.startswith("<"), F.ltrim(F.lower(w), F.lit("."))))
 
 
+def _unchanged() -> Column:
+    """Whether a window's values are all those of the item."""
+    return ~F.exists(F.arrays_zip("asked", "found"), lambda pair: F.coalesce(pair["asked"] != pair["found"], F.lit(False)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, changed_values) of each benchmark item in a document.
 
@@ -102,16 +108,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     holders = checked(stage(typed.select("doc_id").distinct(), "typed-documents"))
     texts = (docs.join(holders, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
              .select("doc_id", "words", canonical(F.col("words")).alias("forms")))
-    pairs = (texts.join(typed, "doc_id").select(*passage, F.explode(F.arrays_zip(
-        F.col("values").alias("asked"), _values(F.col("words"), F.col("forms"), F.col("at")).alias("found"))).alias("pair"))
-        .where("pair.asked IS NOT NULL AND pair.found IS NOT NULL"))
+    compared = stage(texts.join(typed, "doc_id").select(
+        *passage, "place", "windows", F.col("values").alias("asked"),
+        _values(F.col("words"), F.col("forms"), F.col("at")).alias("found")), "typed-windows")
+    pairs = (compared.select(*passage, F.explode(F.arrays_zip("asked", "found")).alias("pair"))
+             .where("pair.asked IS NOT NULL AND pair.found IS NOT NULL"))
     slots = pairs.groupBy(*passage, "pair.asked").agg(F.min("pair.found").alias("low"), F.max("pair.found").alias("high"))
     values = slots.groupBy(*passage).agg(
-        F.sum((F.col("low") != F.col("high")).cast("int")).alias("broken"),
-        F.sum((F.col("low") != F.col("asked")).cast("int")).alias("changed"))
+        F.collect_set(F.when(F.col("low") != F.col("high"), F.col("asked"))).alias("broken"),
+        F.sum(((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked"))).cast("int")).alias("changed"))
+    plain = matched.where("NOT typed").select(*passage, "place", "windows")
+    held = (compared.unionByName(plain, allowMissingColumns=True).join(values, passage, "left")
+            .where(~F.coalesce(F.arrays_overlap("asked", "broken"), F.lit(False)) | _unchanged()))
     share = F.countDistinct("place") / F.first("windows")
-    return (matched.join(values, passage, "left").where("coalesce(broken, 0) = 0")
-            .groupBy("doc_id", "item_id").agg(share.alias("share"), F.coalesce(F.min("changed"), F.lit(0)).alias("changed_values"))
+    return (held.groupBy("doc_id", "item_id").agg(share.alias("share"), F.coalesce(F.min("changed"), F.lit(0)).alias("changed_values"))
             .where(F.col("share") >= LEAST_SHARE))
 
 

@@ -93,6 +93,14 @@ def test_changed_questions_are_found_if_consistent(spark):
     assert decontaminate.find_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_one_inconsistent_value_leaves_the_other_windows(spark):
+    item = ("A farmer packs 5 red apples and 5 green pears into every box before the truck leaves for the market "
+            "where a baker buys half of the boxes and gives the rest to the school")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, [(1, item.replace("5 green", "7 green"))]), benchmark).collect()
+    assert [(r.doc_id, r.changed_values) for r in found] == [(1, 1)] and 0.5 < found[0].share < 1
+
+
 def test_repeated_phrases_count_once(spark):
     phrase = "the old mill beside the river grinds corn"
     docs = documents(spark, [(1, " and so on ".join([phrase] * 6)), (2, phrase + " for every village in this valley")])
