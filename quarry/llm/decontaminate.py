@@ -26,6 +26,8 @@ WINDOW_WORDS = 8
 LEAST_LITERALS = 4
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: Consecutive words of an item that make a leak whatever their share of it.
+LEAST_RUN = 13
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "sec", "min", "h", "hours", "minutes", "seconds",
          "days", "weeks", "months", "years", "meters", "metres", "kilometers", "miles", "feet", "inches", "grams",
@@ -52,26 +54,32 @@ def canonical(words: Column) -> Column:
                        .otherwise(F.ltrim(F.lower(w), F.lit("."))))
 
 
-def _windows(forms: Column) -> Column:
-    """Hash of every window of WINDOW_WORDS forms, by position."""
-    last = F.size(forms) - WINDOW_WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                         lambda i: F.xxhash64(F.slice(forms, i + 1, WINDOW_WORDS))))
+def _windows(forms: Column, lengths: list[int]) -> Column:
+    """Hashes of the windows that start at each form, for one length after the other; the last ones are shorter."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(forms) - 1, F.lit(0)))
+    return F.when(F.size(forms) > 0, F.concat(*(
+        F.transform(places, lambda i: F.xxhash64(F.slice(forms, i + 1, length))) for length in lengths)))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(hash, item_id, place, windows, values) of all windows with enough ordinary words.
+    """(hash, item_id, place, length, exact, windows, values) of all windows with enough ordinary words.
 
+    An item shorter than a window is one window of its own ``length``. With few
+    ordinary words it is ``exact``: it only counts with its own values.
     ``windows`` is their number in the item and ``values`` the words behind the
     window's placeholders, null for ordinary words.
     """
     forms = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct().select(
         "item_id", "words", canonical(F.col("words")).alias("forms"))
-    placed = forms.select("item_id", "words", "forms", F.posexplode(_windows(F.col("forms"))).alias("place", "hash"))
+    placed = forms.select("item_id", "words", "forms", F.posexplode(
+        _windows(F.col("forms"), [WINDOW_WORDS])).alias("place", "hash")).where(
+        F.col("place") <= F.greatest(F.size("forms") - WINDOW_WORDS, F.lit(0)))
     here = F.slice("forms", F.col("place") + 1, WINDOW_WORDS)
     literals = F.size(F.filter(here, lambda f: ~f.startswith("<")))
-    kept = placed.where(literals >= LEAST_LITERALS).select(
-        "hash", "item_id", "place", _values(F.col("words"), F.col("forms"), F.col("place")).alias("values"))
+    short = F.size("forms").between(LEAST_LITERALS, WINDOW_WORDS - 1)
+    kept = placed.where((literals >= LEAST_LITERALS) | short).select(
+        "hash", "item_id", "place", F.size(here).alias("length"), (literals < LEAST_LITERALS).alias("exact"),
+        _values(F.col("words"), F.col("forms"), F.col("place")).alias("values"))
     return kept.withColumn("windows", F.count("*").over(Window.partitionBy("item_id")))
 
 
@@ -85,22 +93,39 @@ def _unchanged() -> Column:
     return ~F.exists(F.arrays_zip("asked", "found"), lambda pair: F.coalesce(pair["asked"] != pair["found"], F.lit(False)))
 
 
+def _longest_run(places: Column) -> Column:
+    """Most consecutive words that windows at these ascending places cover."""
+    none = F.struct(F.lit(0).alias("start"), F.lit(-WINDOW_WORDS - 1).alias("last"), F.lit(0).alias("words"))
+
+    def extend(run: Column, place: Column) -> Column:
+        start = F.when(place - run["last"] <= WINDOW_WORDS, run["start"]).otherwise(place)
+        return F.struct(start.alias("start"), place.alias("last"),
+                        F.greatest(run["words"], place - start + WINDOW_WORDS).alias("words"))
+
+    return F.aggregate(places, none, extend, lambda run: run["words"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, changed_values) of each benchmark item in a document.
 
     ``share`` is the part of the item's windows that the document holds with
-    consistent values, LEAST_SHARE or more, however often it repeats them, and
-    ``changed_values`` the number of the item's values that differ. Null and empty texts hold nothing, nor do
-    items with fewer words than a window. Rows without a doc_id cannot be named
-    and are left out; repeated rows count once. Without documents or items the
-    result is empty.
+    consistent values, however often it repeats them. It is LEAST_SHARE or more,
+    or the document holds LEAST_RUN consecutive words of the item.
+    ``changed_values`` is the number of the item's values that differ. Null and
+    empty texts hold nothing, and items of fewer than LEAST_LITERALS words are
+    not looked for, since any text may hold them. Rows without a doc_id cannot be
+    named and are left out; repeated rows count once. Without documents or items
+    the result is empty.
     """
     windows = stage(benchmark_windows(benchmark), "benchmark-windows")
     hashes = stage(windows.groupBy("hash").agg(F.max(F.exists("values", lambda v: v.isNotNull())).alias("typed")),
                    "benchmark-hashes")
+    lengths = [row.length for row in windows.select("length").distinct().collect()] or [WINDOW_WORDS]
     forms = docs.where("doc_id IS NOT NULL").select("doc_id", canonical(words_of(F.col("text"))).alias("forms"))
-    hits = stage(forms.select("doc_id", F.posexplode(_windows(F.col("forms"))).alias("at", "hash"))
-                 .join(checked(hashes), "hash").distinct(), "benchmark-hits")
+    sized = forms.select("doc_id", "forms", F.size("forms").alias("size"))  # not to copy the forms to each window
+    hits = stage(sized.select("doc_id", "size", F.posexplode(_windows(F.col("forms"), lengths)).alias("at", "hash"))
+                 .join(checked(hashes), "hash").select("doc_id", (F.col("at") % F.col("size")).alias("at"), "hash", "typed")
+                 .distinct(), "benchmark-hits")
     matched = hits.join(checked(windows), "hash").withColumn("shift", F.col("at") - F.col("place"))
     passage = ["doc_id", "item_id", "shift"]
 
@@ -109,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = (docs.join(holders, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
              .select("doc_id", "words", canonical(F.col("words")).alias("forms")))
     compared = stage(texts.join(typed, "doc_id").select(
-        *passage, "place", "windows", F.col("values").alias("asked"),
+        *passage, "place", "windows", "exact", F.col("values").alias("asked"),
         _values(F.col("words"), F.col("forms"), F.col("at")).alias("found")), "typed-windows")
     pairs = (compared.select(*passage, F.explode(F.arrays_zip("asked", "found")).alias("pair"))
              .where("pair.asked IS NOT NULL AND pair.found IS NOT NULL"))
@@ -117,12 +142,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = slots.groupBy(*passage).agg(
         F.collect_set(F.when(F.col("low") != F.col("high"), F.col("asked"))).alias("broken"),
         F.sum(((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked"))).cast("int")).alias("changed"))
-    plain = matched.where("NOT typed").select(*passage, "place", "windows")
+    plain = matched.where("NOT typed").select(*passage, "place", "windows", "exact")
+    consistent = ~F.coalesce(F.arrays_overlap("asked", "broken"), F.lit(False))
     held = (compared.unionByName(plain, allowMissingColumns=True).join(values, passage, "left")
-            .where(~F.coalesce(F.arrays_overlap("asked", "broken"), F.lit(False)) | _unchanged()))
+            .where((consistent & ~F.col("exact")) | _unchanged())
+            .groupBy(*passage).agg(F.sort_array(F.collect_set("place")).alias("places"),
+                                   F.first("windows").alias("windows"), F.first("changed").alias("changed"))
+            .withColumn("run", _longest_run(F.col("places"))).withColumn("place", F.explode("places")))
     share = F.countDistinct("place") / F.first("windows")
-    return (held.groupBy("doc_id", "item_id").agg(share.alias("share"), F.coalesce(F.min("changed"), F.lit(0)).alias("changed_values"))
-            .where(F.col("share") >= LEAST_SHARE))
+    return (held.groupBy("doc_id", "item_id").agg(
+        share.alias("share"), F.coalesce(F.min("changed"), F.lit(0)).alias("changed_values"), F.max("run").alias("run"))
+        .where((F.col("share") >= LEAST_SHARE) | (F.col("run") >= LEAST_RUN)).drop("run"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

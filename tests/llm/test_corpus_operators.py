@@ -101,6 +101,18 @@ def test_one_inconsistent_value_leaves_the_other_windows(spark):
     assert [(r.doc_id, r.changed_values) for r in found] == [(1, 1)] and 0.5 < found[0].share < 1
 
 
+def test_short_items_and_long_parts_are_found(spark):
+    item = ("A farmer packs red apples and green pears into every box before the truck leaves for the market "
+            "where a baker buys half of the boxes and gives the rest to the school that stands behind the old mill")
+    benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?"), (3, "What is 12 times 13?")],
+                                      "item_id long, text string")
+    docs = documents(spark, [(1, " ".join(item.split()[:14])), (2, " ".join(item.split()[:12])),
+                             (3, "Quiz. What is the capital of France? Paris"), (4, "what is 12 times 13"),
+                             (5, "So what is 12 times 14 then"), (6, "the capital of France")])
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (4, 3)]
+
+
 def test_repeated_phrases_count_once(spark):
     phrase = "the old mill beside the river grinds corn"
     docs = documents(spark, [(1, " and so on ".join([phrase] * 6)), (2, phrase + " for every village in this valley")])
