@@ -1,7 +1,9 @@
 """URL filtering with fixed host and path rules and mined token combinations.
 
-Fixed rules judge the URLs they fit. Their verdicts label those URLs, and
-FP-growth finds which combinations of URL tokens go with a verdict. The mined
+Fixed rules judge the URLs they fit. Their verdicts label those URLs, and all
+others count as counter-examples, so that a narrow fixed rule does not spread to
+a whole language or domain. FP-growth finds which combinations of URL
+tokens go with a verdict. The mined
 rules that have enough support and confidence judge the URLs that no fixed rule
 fits. They are looked up through an inverted index: a rule is filed under its
 rarest token and tried only on URLs that hold it.
@@ -78,13 +80,14 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (needs, verdict, confidence, support) from rows (tokens, verdict).
 
-    A rule must also do better than the verdict's share of all rows.
+    Rows with a null verdict speak against every rule that fits them. A rule must
+    also do better than the verdict's share of all rows.
     """
-    label = F.concat(F.lit("verdict:"), "verdict")
+    label = F.concat(F.lit("verdict:"), F.coalesce("verdict", F.lit("")))
     baskets = labelled.select(F.array_append("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     verdict = F.element_at("consequent", 1)
-    return model.associationRules.where(verdict.startswith("verdict:") & (F.col("lift") > 1)).select(
+    return model.associationRules.where(verdict.rlike("^verdict:.") & (F.col("lift") > 1)).select(
         F.col("antecedent").alias("needs"), F.substring_index(verdict, ":", -1).alias("verdict"),
         "confidence", "support")
 
@@ -126,7 +129,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     if fixed.isEmpty() or rest.isEmpty():
         mined = F.lit(None).cast("string")
     else:
-        found = stage(match_rules(rest, stage(mine_rules(fixed.select("tokens", F.col("fixed").alias("verdict"))),
+        found = stage(match_rules(rest, stage(mine_rules(judged.select("tokens", F.col("fixed").alias("verdict"))),
                                               "url-rules")), "url-verdicts")
         judged, mined = judged.join(found, "tokens", "left"), F.col("verdict")
     return judged.select("page_id", "host", "path", "rule",

@@ -142,6 +142,14 @@ def test_mined_url_rules_judge_the_rest(spark):
     assert len(verdicts) == 43 and (verdicts[40], verdicts[41]) == ("block", "allow")
 
 
+def test_narrow_url_rules_do_not_spread(spark):
+    urls = [f"http://example.com/en/{i}" for i in range(20)] + [f"http://b{i}.com/de/{i}" for i in range(20)]
+    urls += [f"http://site{i}.org/en/{i}" for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {row.page_id: row.verdict for row in url_rules.judge_urls(pages).collect()}
+    assert [verdicts[i] for i in range(len(urls))] == ["block"] * 20 + ["allow"] * 50
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     draw = random.Random(3)
     words = [" ".join(draw.choice("the of and house river stone cloud bread".split()) + str(draw.randrange(90))
