@@ -4,13 +4,14 @@
 predecessor kept, and the folder of tables for what else it needs, and returns
 the documents it keeps with all their columns. The last one adds token ids.
 
-Documents are dropped by doc_id. Rows that repeat a doc_id with an equal text are
-one document and stay or go together; a row without a doc_id cannot be named, so
-only its language can drop it. Empty tables pass through.
+Every row is a document of its own, also if its doc_id is missing or stands in
+other rows too. Empty tables pass through.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,23 @@ from quarry.session import stage
 from quarry.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id stands in ``dropped``."""
-    ids = stage(dropped.select("doc_id").distinct(), "dropped-documents")
-    return docs.join(checked(ids), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], nulls_last: bool = False) -> DataFrame:
+    """``docs`` without the rows whose doc_id ``find`` returns for them.
+
+    If a doc_id is missing or repeated, ``find`` gets row numbers in its place.
+    They ascend with doc_id, so that it prefers the same documents; rows without
+    one come first or last.
+    """
+    keyed, key = docs, "doc_id"
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows != ids:
+        key = "row_number"
+        numbered = stage(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+        order = F.asc_nulls_last("doc_id") if nulls_last else F.asc_nulls_first("doc_id")
+        keyed = stage(numbered.orderBy(order, key).withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    dropped = find(keyed.withColumn("doc_id", F.col(key)).select(docs.columns))
+    names = stage(dropped.select(F.col("doc_id").alias(key)).distinct(), "dropped-documents")
+    return keyed.join(checked(names), key, "left_anti").select(docs.columns)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,17 +50,17 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the greatest doc_id."""
-    return _without(docs, live_index.exact_duplicates(docs).where("NOT kept"))
+    return _without(docs, lambda rows: live_index.exact_duplicates(rows).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    return _without(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id != component_id"), nulls_last=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, lambda rows: decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -164,3 +164,15 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 2, 3, 4]
     for _, step in corpus_pipeline.STAGES:
         assert step(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0
+
+
+def test_pipeline_judges_rows_with_missing_and_repeated_ids(spark, data_root):
+    item = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").where("length(text) > 150").first().text
+    draw = random.Random(5)
+    a, b, c = (" ".join(f"w{draw.randrange(10_000)}" for _ in range(60)) for _ in range(3))
+    texts = lambda step, rows: sorted((r.doc_id or 0, r.text) for r in step(
+        spark, documents(spark, rows), f"{data_root}/sf0.001").collect())
+    rows = [(None, a), (None, a), (3, a), (4, b), (4, b), (5, b), (5, c)]
+    assert texts(corpus_pipeline.drop_exact_copies, rows) == sorted([(3, a), (5, b), (5, c)])
+    assert texts(corpus_pipeline.drop_near_copies, rows) == sorted([(3, a), (4, b), (5, c)])
+    assert texts(corpus_pipeline.drop_benchmark_leaks, [(None, item), (1, item), (1, a)]) == [(1, a)]
