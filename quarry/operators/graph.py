@@ -3,10 +3,12 @@
 Shortest paths are a frontier Bellman-Ford: only rows that improved in the
 last round are expanded, candidates are reduced to the best one per node
 before they meet the state, and every round is written out by
-``iterate_to_fixpoint``. A route is ranked by (distance, hops, node list), so
-ties between equal-weight routes are broken the same way on every run, and
-zero-weight cycles never win. A candidate survives only while its weight is
-below the cap, so every prefix of a reported route is below the cap too.
+``iterate_to_fixpoint``. Chains are crossed in one step, and a round knows
+distances and edge counts only; routes are rebuilt from them at the end. A route
+is ranked by (distance, hops, node list), so ties between equal-weight routes are
+broken the same way on every run, and zero-weight cycles never win. A candidate
+survives only while its weight is below the cap, so every prefix of a reported
+route is below the cap too.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.chains import contract_chains
 from quarry.operators.iterate import iterate_to_fixpoint
-from quarry.operators.merge import last_per_key
-
+from quarry.operators.routes import best_routes
+from quarry.session import stage
 
 # A frontier of at most this many bytes is broadcast to the edge join; the size
-# was measured in the previous round, routes included.
+# was measured in the previous round.
 BROADCAST_FRONTIER_BYTES = 32 << 20
 
 
@@ -108,118 +111,84 @@ def node_degrees(edges: DataFrame) -> DataFrame:
         F.sum("e.i").cast("bigint").alias("in_degree"))
 
 
-SHORTCUT_LEVELS = 20
+#: Edges of one node that stay together. A node with more is split over several keys.
+HUB_EDGES = 100_000
+#: Rounds after which a search first looks for a cycle among its steps, and again at
+#: each doubling.
+CYCLE_CHECK_ROUNDS = 64
 
 
-def single_edges(edges: DataFrame) -> DataFrame:
-    """Each edge as a segment of one hop: (src, dst, weight, hops, via, reach)."""
-    weight = F.col("weight").cast("bigint")
-    return edges.select("src", "dst", weight.alias("weight"), F.lit(1).alias("hops"),
-                        F.array().cast("array<string>").alias("via"), weight.alias("reach"))
+def split_hubs(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(edges with ``salt``, nodes with ``salts``), to be joined on (src, salt).
 
+    The edges of a node are dealt to one salt for every HUB_EDGES of them, so that
+    a hub's edges lie in several partitions and are joined by several tasks.
+    """
+    hubs = stage(edges.groupBy("src").agg(F.ceil(F.count("*") / HUB_EDGES).cast("int").alias("salts"))
+                 .where("salts > 1"), "hubs")
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = edges.join(hubs, "src", "left").withColumn("salt", F.pmod(F.xxhash64("dst"), salts).cast("int"))
+    return dealt.drop("salts"), nodes.join(hubs.withColumnRenamed("src", "node"), "node", "left") \
+        .withColumn("salts", salts)
 
-def chain_shortcuts(edges: DataFrame, max_levels: int = SHORTCUT_LEVELS) -> DataFrame:
-    """Edges plus shortcuts along chains: (src, dst, weight, hops, via, reach).
 
-    A node with exactly one distinct in-edge and one distinct out-edge (and no
-    self-loop) lies inside a chain. Two segments of 2^j edges that meet at such
-    a node are joined into one segment of 2^(j+1) edges, level by level, so a
-    chain of L nodes is crossed in O(log L) steps instead of L. A segment keeps
-    its total ``weight``, its edge count ``hops``, the nodes it passes ``via``
-    and ``reach``, the highest weight of any of its prefixes, so every walk over
-    shortcuts is a real walk with the same distance, hops and node list, and a
-    cap can still be applied to every prefix. Segments that would repeat a node
-    (chains closed into a loop) are not built.
+def _relax(spark: SparkSession, views: "_Views", cap: int | None):
+    """One round: go one edge on from the changed rows, keep the best candidate per
+    (source, node), and take it where it beats the state.
 
-    Each inner node joins one segment per level, so a level never has more rows
-    than there are inner nodes; each level is checkpointed.
+    Candidates rank by (distance, hops). The round is one SQL statement so that
+    planning it costs a single analysis.
     """
-    base = single_edges(edges)
-    pairs = edges.select("src", "dst").distinct()
-    outs = pairs.groupBy(F.col("src").alias("node")).agg(
-        F.count(F.lit(1)).alias("n_out"), F.first("dst").alias("next"))
-    ins = pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_in"))
-    inner = (outs.join(ins, "node").where(
-        (F.col("n_out") == 1) & (F.col("n_in") == 1) & (F.col("next") != F.col("node")))
-        .select("node")).checkpoint()
-    from pyspark.sql import Observation
-    levels = [base]
-    level = base.join(inner.select(F.col("node").alias("src")), "src", "left_semi")
-    ends = base
-    for depth in range(max_levels):
-        left = ends.alias("l")
-        right = level.alias("r")
-        joined = left.join(right, F.col("l.dst") == F.col("r.src")).join(
-            inner.alias("i"), F.col("l.dst") == F.col("i.node"), "left_semi")
-        via = F.concat(F.col("l.via"), F.array(F.col("l.dst")), F.col("r.via"))
-        seg = joined.select(
-            F.col("l.src").alias("src"), F.col("r.dst").alias("dst"),
-            (F.col("l.weight") + F.col("r.weight")).alias("weight"),
-            (F.col("l.hops") + F.col("r.hops")).alias("hops"), via.alias("via"),
-            F.greatest(F.col("l.reach"), F.col("l.weight") + F.col("r.reach")).alias("reach"))
-        simple = F.size(F.array_distinct(F.concat(F.array("src"), "via", F.array("dst")))) \
-            == F.size("via") + 2
-        built = Observation(f"shortcut-level-{depth}")
-        seg = seg.where(simple).observe(built, F.count(F.lit(1)).alias("n")).checkpoint()
-        if built.get["n"] == 0:
-            break
-        levels.append(seg)
-        ends = seg
-        level = seg.join(inner.select(F.col("node").alias("src")), "src", "left_semi")
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def _route(distance, hops, path):
-    return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
-
-
-def _sssp_step(spark: SparkSession, views: "_Views", cap: int | None):
-    """One round: extend the changed routes by one edge, keep the best candidate
-    per (source, node), and take it where it beats the state.
-
-    A route ranks by (distance, hops, path); the round is one SQL statement so
-    that planning it costs a single analysis.
-    """
-    where = "f.changed" if cap is None else f"f.changed AND f.distance + e.reach < {int(cap)}"
+    below_cap = "" if cap is None else f"WHERE f.distance + e.reach < {int(cap)}"
+    rounds = 0
 
     def step(state: DataFrame, changed_bytes: int) -> DataFrame:
+        nonlocal rounds
+        rounds += 1
+        if rounds >= CYCLE_CHECK_ROUNDS and rounds & (rounds - 1) == 0:
+            _fail_on_circular_steps(state)
         state_view, edges_view = views.bind_state(state), views["edges"]
         return spark.sql(f"""
-            WITH best AS (
-              SELECT source, node, min(named_struct('distance', distance, 'hops', hops,
-                                                    'path', path)) AS c
-              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node,
-                           f.distance + e.weight AS distance, f.hops + e.hops AS hops,
-                           concat(f.path, e.via, array(e.dst)) AS path
-                    FROM {state_view} f JOIN {edges_view} e ON f.node = e.src
-                    WHERE {where})
+            WITH front AS (
+              SELECT source, node, distance, hops, explode(sequence(0, salts - 1)) AS salt
+              FROM {state_view} WHERE changed),
+            best AS (
+              SELECT source, node, min(named_struct('distance', distance, 'hops', hops, 'parent', parent)) AS c
+              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node, f.node AS parent,
+                           f.distance + e.weight AS distance, f.hops + e.hops AS hops
+                    FROM front f JOIN {edges_view} e ON f.node = e.src AND f.salt = e.salt {below_cap})
               GROUP BY source, node),
             merged AS (
-              SELECT s.*, b.c, b.c IS NOT NULL AND (s.distance IS NULL OR
-                     b.c < named_struct('distance', s.distance, 'hops', s.hops,
-                                        'path', s.path)) AS better
+              SELECT s.*, b.c, b.c IS NOT NULL AND (s.distance IS NULL OR b.c.distance < s.distance
+                     OR (b.c.distance = s.distance AND b.c.hops < s.hops)) AS better
               FROM {state_view} s LEFT JOIN best b ON s.source = b.source AND s.node = b.node)
-            SELECT source, node, IF(better, c.distance, distance) AS distance,
-                   IF(better, c.hops, hops) AS hops, IF(better, c.path, path) AS path,
-                   better AS changed
+            SELECT source, node, salts, IF(better, c.distance, distance) AS distance,
+                   IF(better, c.hops, hops) AS hops, IF(better, c.parent, parent) AS parent, better AS changed
             FROM merged""")
     return step
 
 
-def _route_bytes():
-    """Memory of a state row, mostly its route: the node names and 16 bytes for each."""
-    return (F.octet_length(F.array_join("path", "")).cast("bigint") + 16 * F.size("path")
-            + F.octet_length("source") + F.octet_length("node") + 100)
+def _fail_on_circular_steps(state: DataFrame) -> None:
+    """Raise if steps back to the parent never reach a source, which takes a negative cycle.
+
+    A round doubles the steps, and rows that reach a source drop out. Once none
+    does, the rest goes round in circles.
+    """
+    back = stage(state.where("parent IS NOT NULL").select("source", "node", "parent"), "steps-back")
+    left, before = back.count(), None
+    while left:
+        if left == before:
+            _fail_on_cycle({"cycle_source": back.first()["source"]})
+        a, b = back.alias("a"), back.alias("b")
+        back = stage(a.join(b, (F.col("a.source") == F.col("b.source")) & (F.col("a.parent") == F.col("b.node")))
+                     .select("a.source", "a.node", "b.parent"), "steps-back")
+        left, before = back.count(), left
 
 
-def _cycle_metric(n_nodes: int):
-    """Observed each round: a source whose changed route repeats a node or has
-    at least as many edges as there are nodes, which only a negative cycle allows."""
-    looped = (F.size(F.array_distinct("path")) < F.size("path")) | (F.col("hops") >= n_nodes)
-    return F.max(F.when(F.col("changed") & looped, F.col("source"))).alias("cycle_source")
+def _long_route_metric(n_nodes: int):
+    """Observed each round: a source with a changed route of at least as many edges as
+    there are nodes, which only a negative cycle allows."""
+    return F.max(F.when(F.col("changed") & (F.col("hops") >= n_nodes), F.col("source"))).alias("cycle_source")
 
 
 def _fail_on_cycle(values: dict) -> None:
@@ -228,65 +197,114 @@ def _fail_on_cycle(values: dict) -> None:
             f"a negative cycle is reachable from source {values['cycle_source']!r}")
 
 
+def least_distances(spark: SparkSession, dedup: DataFrame, sources: Sequence[str], work_dir: str,
+                    cap: int | None = 5000, resume: bool = True, warm_start: DataFrame | None = None,
+                    touched: DataFrame | None = None) -> DataFrame:
+    """(source, node, distance, hops) for every node reached from each source.
+
+    The parameters are those of ``shortest_paths``. The loop runs on the graph with
+    contracted chains; their inner nodes are filled in at the end.
+    """
+    outer, inner = contract_chains(dedup.select("src", "dst", "weight"), sources)
+    nodes = graph_nodes(dedup).select("node")
+    n_nodes = nodes.count()
+    ends = nodes.join(inner, "node", "left_anti").unionByName(
+        spark.createDataFrame([(s,) for s in sources], "node string")).distinct()
+    salted, ends = split_hubs(outer, ends)
+    seeds = ends.select(F.explode(F.array(*map(F.lit, sources))).alias("source"), "node", "salts")
+    start = F.col("source") == F.col("node")
+    first = F.when(start, F.lit(0))
+    if warm_start is None:
+        distance, hops, changed = first, first, start
+    else:
+        heads = touched.join(inner, "node", "left").select(F.coalesce("head", "node").alias("node"))
+        seeds = seeds.join(warm_start.select("source", "node", "distance", "hops"), ["source", "node"], "left").join(
+            heads.distinct().withColumn("dirty", F.lit(True)), "node", "left")
+        distance, hops = first.otherwise(F.col("distance")), first.otherwise(F.col("hops"))
+        changed = start | (F.col("distance").isNotNull() & F.coalesce("dirty", F.lit(False)))
+    initial = seeds.select("source", "node", "salts", distance.cast("bigint").alias("distance"),
+                           hops.cast("int").alias("hops"), F.lit(None).cast("string").alias("parent"),
+                           changed.alias("changed"))
+    edges = salted.repartition("src", "salt").persist()
+    views = _Views(spark, edges=edges)
+    row_bytes = F.octet_length("source") + F.octet_length("node") + 100
+    try:
+        state, _ = iterate_to_fixpoint(spark, initial, _relax(spark, views, cap), ["source", "node"], row_bytes,
+                                       work_dir, metrics=[_long_route_metric(n_nodes)], check=_fail_on_cycle,
+                                       resume=resume)
+    finally:
+        edges.unpersist()
+        views.drop()
+    outside = state.where("distance IS NOT NULL").select("source", "node", "distance", "hops")
+    o, i = outside.alias("o"), inner.alias("i")
+    on_way = F.col("o.node") == F.col("i.head")
+    if cap is not None:
+        on_way &= F.col("o.distance") + F.col("i.reach") < cap
+    inside = o.join(i, on_way).select("o.source", "i.node", (F.col("o.distance") + F.col("i.weight")).alias("distance"),
+                                      (F.col("o.hops") + F.col("i.hops")).alias("hops"))
+    return outside.unionByName(inside)
+
+
 def shortest_paths(spark: SparkSession, dedup: DataFrame, sources: Sequence[str],
-                   work_dir: str, cap: int | None = 5000, max_hops: int | None = None,
-                   resume: bool = True, max_rounds: int | None = None,
+                   work_dir: str, cap: int | None = 5000, resume: bool = True,
                    warm_start: DataFrame | None = None,
                    touched: DataFrame | None = None) -> DataFrame:
     """(source, node, distance, hops, path) for every node reached from each source.
 
-    ``dedup`` has one (src, dst, weight) per edge. A source is reported with
-    distance 0 and the route [source]. With ``max_hops`` only routes of at most
-    that many edges count: round k then holds the best routes of up to k edges.
-    Without it, raises ``NegativeCycleError`` when a reachable cycle keeps
-    lowering a distance. ``max_rounds`` stops early; calling again with
-    the same ``work_dir`` and ``resume`` continues from the last written round.
-
-    The state starts with a row per (source, node), unreached rows NULL, and
-    stays partitioned on (source, node); edges are cached partitioned on src.
+    ``dedup`` has one (src, dst, weight) per edge; pass a table or a staged result,
+    since it is read several times. A source is reported with distance 0 and the
+    route [source]. Raises ``NegativeCycleError`` when a reachable cycle keeps
+    lowering a distance. Calling again with the same ``work_dir`` and ``resume``
+    continues from the last written round.
 
     ``warm_start`` is the result of an earlier run on a graph that has since
     only gained edges or lowered weights; ``touched`` holds the nodes (column
     ``node``) whose out-edges changed. Relaxation then starts from those nodes
     only, since no distance can have grown.
     """
-    # A shortcut may cross more edges than are left, so hop limits need single edges.
-    edges = (chain_shortcuts(dedup) if max_hops is None else single_edges(dedup)) \
-        .repartition("src").persist()
-    if max_hops is not None:
-        max_rounds = max_hops
-    nodes = graph_nodes(dedup).select("node")
-    n_nodes = nodes.count()
-    src = F.array(*[F.lit(s) for s in sources])
-    seeds = (nodes.unionByName(spark.createDataFrame([(s,) for s in sources], "node string"))
-             .distinct()
-             .select(F.explode(src).alias("source"), "node"))
+    reached = stage(least_distances(spark, dedup, sources, work_dir, cap, resume, warm_start, touched), "distances")
+    return best_routes(reached, dedup)
+
+
+def paths_within_hops(spark: SparkSession, dedup: DataFrame, sources: Sequence[str], max_hops: int,
+                      work_dir: str, cap: int | None = 5000) -> DataFrame:
+    """``shortest_paths`` over routes of at most ``max_hops`` edges.
+
+    Round k holds the best routes of up to k edges. The best route to a node need not
+    go on from the best one to the node before, which may have too many edges, so
+    every row keeps its own route, of ``max_hops`` edges at most.
+    """
+    edges = dedup.select("src", "dst", F.col("weight").cast("bigint").alias("weight")).repartition("src").persist()
+    nodes = graph_nodes(dedup).select("node").unionByName(
+        spark.createDataFrame([(s,) for s in sources], "node string")).distinct()
     start = F.col("source") == F.col("node")
-    if warm_start is None:
-        initial = seeds.select(
-            "source", "node",
-            F.when(start, F.lit(0)).cast("bigint").alias("distance"),
-            F.when(start, F.lit(0)).cast("int").alias("hops"),
-            F.when(start, F.array("node")).alias("path"),
-            start.alias("changed"))
-    else:
-        prior = warm_start.select("source", "node", "distance", "hops", "path")
-        dirty = touched.select("node").distinct().withColumn("dirty", F.lit(True))
-        joined = seeds.join(prior, ["source", "node"], "left").join(dirty, "node", "left")
-        initial = joined.select(
-            "source", "node",
-            F.when(start, F.lit(0)).otherwise(F.col("distance")).cast("bigint").alias("distance"),
-            F.when(start, F.lit(0)).otherwise(F.col("hops")).cast("int").alias("hops"),
-            F.when(start, F.array("node")).otherwise(F.col("path")).alias("path"),
-            ((start | F.col("distance").isNotNull()) & F.coalesce(F.col("dirty"), F.lit(False))
-             | (start & F.col("distance").isNull())).alias("changed"))
+    initial = nodes.select(F.explode(F.array(*map(F.lit, sources))).alias("source"), "node").select(
+        "source", "node", F.when(start, F.lit(0)).cast("bigint").alias("distance"),
+        F.when(start, F.lit(0)).alias("hops"), F.when(start, F.array("node")).alias("path"), start.alias("changed"))
     views = _Views(spark, edges=edges)
+    below_cap = "" if cap is None else f"WHERE f.distance + e.weight < {int(cap)}"
+
+    def step(state: DataFrame, changed_bytes: int) -> DataFrame:
+        view = views.bind_state(state)
+        return spark.sql(f"""
+            WITH best AS (
+              SELECT source, node, min(named_struct('distance', distance, 'hops', hops, 'path', path)) AS c
+              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node, f.distance + e.weight AS distance,
+                           f.hops + 1 AS hops, array_append(f.path, e.dst) AS path
+                    FROM (SELECT * FROM {view} WHERE changed) f JOIN {views["edges"]} e ON f.node = e.src {below_cap})
+              GROUP BY source, node),
+            merged AS (
+              SELECT s.*, b.c, b.c IS NOT NULL AND (s.distance IS NULL OR
+                     b.c < named_struct('distance', s.distance, 'hops', s.hops, 'path', s.path)) AS better
+              FROM {view} s LEFT JOIN best b ON s.source = b.source AND s.node = b.node)
+            SELECT source, node, IF(better, c.distance, distance) AS distance, IF(better, c.hops, hops) AS hops,
+                   IF(better, c.path, path) AS path, better AS changed
+            FROM merged""")
+
+    row_bytes = F.octet_length(F.array_join("path", "")).cast("bigint") + 16 * F.size("path") + 100
     try:
-        state, _ = iterate_to_fixpoint(spark, initial, _sssp_step(spark, views, cap),
-                                       ["source", "node"], _route_bytes(), work_dir, max_rounds=max_rounds,
-                                       metrics=[_cycle_metric(n_nodes)],
-                                       check=_fail_on_cycle if max_hops is None else None,
-                                       resume=resume)
+        state, _ = iterate_to_fixpoint(spark, initial, step, ["source", "node"], row_bytes, work_dir,
+                                       max_rounds=max_hops, resume=False)
     finally:
         edges.unpersist()
         views.drop()
@@ -340,31 +358,5 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, source: str, work_dir: str,
              resume: bool = True) -> DataFrame:
     """(node, hops): least number of edges from ``source`` to each reachable node."""
     links = edges.select("src", "dst").distinct().withColumn("weight", F.lit(0))
-    pairs = chain_shortcuts(links).select("src", "dst", "hops").repartition("src").persist()
-    seeds = graph_nodes(edges).select("node").unionByName(
-        spark.createDataFrame([(source,)], "node string")).distinct()
-    start = F.col("node") == source
-    initial = seeds.select("node", F.when(start, F.lit(0)).alias("hops"), start.alias("changed"))
-
-    views = _Views(spark, pairs=pairs)
-
-    def step(state: DataFrame, changed_bytes: int) -> DataFrame:
-        state_view = views.bind_state(state)
-        return spark.sql(f"""
-            WITH reached AS (
-              SELECT {_join_hint(changed_bytes)} p.dst AS node, min(f.hops + p.hops) AS h
-              FROM {state_view} f JOIN {views["pairs"]} p ON f.node = p.src
-              WHERE f.changed GROUP BY p.dst)
-            SELECT s.node, IF(r.h IS NOT NULL AND (s.hops IS NULL OR r.h < s.hops), r.h, s.hops)
-                     AS hops,
-                   r.h IS NOT NULL AND (s.hops IS NULL OR r.h < s.hops) AS changed
-            FROM {state_view} s LEFT JOIN reached r ON s.node = r.node""")
-
-    try:
-        state, _ = iterate_to_fixpoint(spark, initial, step, ["node"], F.octet_length("node") + 64,
-                                       work_dir, resume=resume)
-    finally:
-        pairs.unpersist()
-        views.drop()
-    return state.where(F.col("hops").isNotNull() & (F.col("node") != source)).select(
-        "node", F.col("hops").cast("int").alias("hops"))
+    reached = least_distances(spark, links, [source], work_dir, None, resume)
+    return reached.where(F.col("node") != source).select("node", "hops")

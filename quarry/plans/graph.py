@@ -92,8 +92,7 @@ def shortest_paths_within_hops(spark: SparkSession, tables_dir: str, source: str
     """(node, distance, hops, path) over routes of at most k edges."""
     work = scratch_path(spark, "shortest_paths_within_hops")
     dedup = staged_edges(spark, tables_dir, work)
-    routes = G.shortest_paths(spark, dedup, [source], f"{work}/rounds", cap, max_hops=k,
-                              resume=False)
+    routes = G.paths_within_hops(spark, dedup, [source], k, f"{work}/rounds", cap)
     return routes.where(F.col("node") != source).select("node", "distance", "hops", "path")
 
 

@@ -3,9 +3,12 @@ import heapq
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import raw_lines
 from quarry.operators import graph as G
+from quarry.operators import iterate
+from quarry.operators.chains import contract_chains
 from quarry.operators.components import connected_components
 from quarry.sources.layouts import EDGES, typed_rows
 
@@ -88,8 +91,7 @@ def test_multi_source_matches_single_source(spark, tmp_path):
 
 def test_hop_limit(spark, tmp_path):
     lines = ["N0,A,10", "N0,B,1", "B,C,1", "C,A,1"]
-    routes = G.shortest_paths(spark, dedup(spark, lines), ["N0"], str(tmp_path / "w"),
-                              max_hops=2, resume=False)
+    routes = G.paths_within_hops(spark, dedup(spark, lines), ["N0"], 2, str(tmp_path / "w"))
     got = {r.node: (r.distance, r.hops) for r in routes.collect()}
     assert got == {"N0": (0, 0), "A": (10, 1), "B": (1, 1), "C": (2, 2)}
 
@@ -97,8 +99,7 @@ def test_hop_limit(spark, tmp_path):
 def test_hop_limit_keeps_routes_beside_chains(spark, tmp_path):
     """A dearer route with fewer edges leads on where the cheapest one is too long."""
     lines = ["N0,u,10", "N0,a,1", "a,u,1", "u,x,1", "x,y,1"]
-    routes = G.shortest_paths(spark, dedup(spark, lines), ["N0"], str(tmp_path / "w"),
-                              max_hops=3, resume=False)
+    routes = G.paths_within_hops(spark, dedup(spark, lines), ["N0"], 3, str(tmp_path / "w"))
     got = {r.node: (r.distance, r.hops) for r in routes.collect()}
     assert got == {"N0": (0, 0), "u": (2, 2), "a": (1, 1), "x": (3, 3), "y": (12, 3)}
 
@@ -115,20 +116,30 @@ def test_hop_limit_matches_brute_force_with_negative_cycles(spark, tmp_path, k):
         for w, d in walks.items():
             best[w[-1]] = min(best.get(w[-1], (d, len(w) - 1, w)), (d, len(w) - 1, w))
     best.pop("N0", None)
-    routes = G.shortest_paths(spark, dedup(spark, [f"{a},{b},{x}" for (a, b), x in weights.items()]),
-                              ["N0"], str(tmp_path / "w"), max_hops=k, resume=False)
+    routes = G.paths_within_hops(spark, dedup(spark, [f"{a},{b},{x}" for (a, b), x in weights.items()]),
+                                 ["N0"], k, str(tmp_path / "w"))
     got = {r.node: (r.distance, r.hops, tuple(r.path)) for r in routes.collect() if r.node != "N0"}
     assert got == best
 
 
-def test_resume_continues_from_written_rounds(spark, tmp_path):
-    chain = [f"N{i},N{i + 1},1" for i in range(20)]
-    d = dedup(spark, chain)
-    work = str(tmp_path / "w")
-    partial = G.shortest_paths(spark, d, ["N0"], work, max_rounds=2)
-    assert partial.count() < 21
-    resumed = G.shortest_paths(spark, d, ["N0"], work, resume=True)
-    assert {r.node: r.distance for r in resumed.collect()} == {f"N{i}": i for i in range(21)}
+def test_resume_continues_from_written_rounds(spark, tmp_path, monkeypatch):
+    lines = [f"N{i},N{i + 1},1" for i in range(12)] + [f"N{i},X{i},1" for i in range(12)]
+    d, work, rounds = dedup(spark, lines), str(tmp_path / "w"), []
+
+    def save(spark, state, work_dir, progress_path, k, n_changed):
+        keep(spark, state, work_dir, progress_path, k, n_changed)
+        rounds.append(k)
+        if k == 5:
+            raise ConnectionError("stopped for this test")
+
+    keep = iterate._save
+    monkeypatch.setattr(iterate, "_save", save)
+    with pytest.raises(ConnectionError):
+        G.shortest_paths(spark, d, ["N0"], work)
+    resumed = G.shortest_paths(spark, d, ["N0"], work)
+    assert {r.node: r.distance for r in resumed.collect()} == {
+        **{f"N{i}": i for i in range(13)}, **{f"X{i}": i + 1 for i in range(12)}}
+    assert rounds[:6] == [1, 2, 3, 4, 5, 6]
 
 
 def test_bfs_and_components_match_brute_force(spark, tmp_path):
@@ -165,19 +176,59 @@ def test_bfs_and_components_match_brute_force(spark, tmp_path):
     assert comps == {n: find(n) for n in ends}
 
 
-def test_chain_shortcuts_keep_prefix_weights(spark, tmp_path):
-    chain = ["N0,A,10", "A,B,-8", "B,C,7", "C,D,1", "D,E,1"]
+def test_contracted_chains_keep_prefix_weights(spark, tmp_path):
+    chain = ["N0,A,10", "A,B,-8", "B,C,7", "C,D,1", "D,E,1", "R1,R2,1", "R2,R1,1"]
     d = dedup(spark, chain)
-    segs = {(r.src, r.dst): (r.weight, r.hops, list(r.via), r.reach)
-            for r in G.chain_shortcuts(d).collect()}
-    assert segs[("N0", "B")] == (2, 2, ["A"], 10)
-    assert ("A", "D") not in segs
-    assert segs[("N0", "D")] == (10, 4, ["A", "B", "C"], 10)
+    outer, inner = contract_chains(d, ["N0"])
+    assert {tuple(r) for r in outer.collect()} == {("N0", "E", 11, 5, 11), ("R1", "R2", 1, 1, 1), ("R2", "R1", 1, 1, 1)}
+    assert {tuple(r) for r in inner.collect()} == {
+        ("A", "N0", 10, 1, 10), ("B", "N0", 2, 2, 10), ("C", "N0", 9, 3, 10), ("D", "N0", 10, 4, 10)}
     capped = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "w"), cap=10, resume=False)
     assert capped.count() == 1
-    open_cap = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "v"), cap=12, resume=False)
-    assert {r.node: (r.distance, r.hops) for r in open_cap.collect()} == {
-        "N0": (0, 0), "A": (10, 1), "B": (2, 2), "C": (9, 3), "D": (10, 4), "E": (11, 5)}
+    open_cap = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "v"), cap=11, resume=False)
+    assert {r.node: (r.distance, r.hops, "".join(r.path)) for r in open_cap.collect()} == {
+        "N0": (0, 0, "N0"), "A": (10, 1, "N0A"), "B": (2, 2, "N0AB"), "C": (9, 3, "N0ABC"), "D": (10, 4, "N0ABCD")}
+
+
+def test_a_long_chain_takes_one_row_per_node(spark, tmp_path):
+    n = 3000
+    d = dedup(spark, [f"N{i},N{i + 1},1" for i in range(n)])
+    _, inner = contract_chains(d, ["N0"])
+    assert inner.count() == n - 1
+    end = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "w"), resume=False).where(f"node = 'N{n}'").first()
+    assert (end.distance, end.hops, end.path) == (n, n, [f"N{i}" for i in range(n + 1)])
+
+
+def test_equal_routes_nested_in_each_other(spark, tmp_path):
+    """Every layer offers two nodes, and names are such that the first choices are wrong."""
+    layers = [["N0"], ["b", "c"], ["z1", "a1"], ["y2", "x2"], ["k3", "j3"], ["T"]]
+    edges = [(a, b, 1) for one, two in zip(layers, layers[1:]) for a in one for b in two
+             if (a, b) not in {("b", "a1"), ("z1", "x2"), ("y2", "j3")}]
+    routes = G.shortest_paths(spark, dedup(spark, [f"{a},{b},{w}" for a, b, w in edges]), ["N0"],
+                              str(tmp_path / "w"), resume=False)
+    expected = dijkstra(edges, "N0", 5000)
+    assert {r.node: (r.distance, r.hops, list(r.path)) for r in routes.collect()} == expected
+
+
+def test_edges_of_a_hub_are_joined_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(G, "HUB_EDGES", 10)
+    monkeypatch.setattr(G, "BROADCAST_FRONTIER_BYTES", 0)
+    lines = [f"N0,n{i},{i}" for i in range(95)] + ["n1,x,1", "n2,x,1"]
+    d = dedup(spark, lines)
+    edges, nodes = G.split_hubs(d.select("src", "dst", "weight"), G.graph_nodes(d).select("node"))
+    assert nodes.where("node = 'N0'").first().salts == 10 and nodes.where("salts > 1").count() == 1
+    tasks = edges.where("src = 'N0'").repartition(4, "src", "salt").select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
+    routes = G.shortest_paths(spark, d, ["N0"], str(tmp_path / "w"), resume=False)
+    assert {r.node: r.distance for r in routes.collect()} == {
+        "N0": 0, "x": 2, **{f"n{i}": i for i in range(95)}}
+
+
+def test_cycle_is_found_long_before_routes_fill_the_graph(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(G, "CYCLE_CHECK_ROUNDS", 4)
+    spokes = [f"A,n{i},5000" for i in range(500)]
+    with pytest.raises(G.NegativeCycleError, match="N0"):
+        report(spark, tmp_path, ["N0,A,1", "A,B,-2", "B,A,1", "B,C,1", "C,D,1", *spokes])
 
 
 def test_degrees_and_adjacency(spark):

@@ -23,11 +23,8 @@ def oracle_pairs():
                 yield attr[:-4].lower(), fn, getattr(module, attr)
 
 
-# On the odd tables its 32 sources take minutes; the loop runs there from one source.
-LONG = ("odd", "multi_source_shortest_paths")
-
 CASES = [(folder, name, fn, sql) for folder in ["sf0.001", "odd"]
-         for name, fn, sql in oracle_pairs() if (folder, name) != LONG]
+         for name, fn, sql in oracle_pairs()]
 
 
 @pytest.mark.parametrize("folder,name,fn,sql", CASES, ids=[f"{c[0]}-{c[1]}" for c in CASES])
