@@ -28,7 +28,7 @@ from quarry.session import stage
 BROADCAST_FRONTIER_BYTES = 32 << 20
 
 
-class _Views:
+class SessionViews:
     """Session views for a loop's cached inputs and its current state.
 
     ``spark.sql`` with DataFrame arguments drops its temporary views after each
@@ -57,7 +57,8 @@ class _Views:
             self.spark.catalog.dropTempView(name)
 
 
-def _join_hint(changed_bytes: int) -> str:
+def join_hint(changed_bytes: int) -> str:
+    """Broadcasts the frontier, named f in the query, if it is small."""
     return "/*+ BROADCAST(f) */" if changed_bytes <= BROADCAST_FRONTIER_BYTES else ""
 
 
@@ -132,7 +133,7 @@ def split_hubs(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame
         .withColumn("salts", salts)
 
 
-def _relax(spark: SparkSession, views: "_Views", cap: int | None):
+def _relax(spark: SparkSession, views: "SessionViews", cap: int | None):
     """One round: go one edge on from the changed rows, keep the best candidate per
     (source, node), and take it where it beats the state.
 
@@ -154,7 +155,7 @@ def _relax(spark: SparkSession, views: "_Views", cap: int | None):
               FROM {state_view} WHERE changed),
             best AS (
               SELECT source, node, min(named_struct('distance', distance, 'hops', hops, 'parent', parent)) AS c
-              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node, f.node AS parent,
+              FROM (SELECT {join_hint(changed_bytes)} f.source, e.dst AS node, f.node AS parent,
                            f.distance + e.weight AS distance, f.hops + e.hops AS hops
                     FROM front f JOIN {edges_view} e ON f.node = e.src AND f.salt = e.salt {below_cap})
               GROUP BY source, node),
@@ -226,7 +227,7 @@ def least_distances(spark: SparkSession, dedup: DataFrame, sources: Sequence[str
                            hops.cast("int").alias("hops"), F.lit(None).cast("string").alias("parent"),
                            changed.alias("changed"))
     edges = salted.repartition("src", "salt").persist()
-    views = _Views(spark, edges=edges)
+    views = SessionViews(spark, edges=edges)
     row_bytes = F.octet_length("source") + F.octet_length("node") + 100
     try:
         state, _ = iterate_to_fixpoint(spark, initial, _relax(spark, views, cap), ["source", "node"], row_bytes,
@@ -281,7 +282,7 @@ def paths_within_hops(spark: SparkSession, dedup: DataFrame, sources: Sequence[s
     initial = nodes.select(F.explode(F.array(*map(F.lit, sources))).alias("source"), "node").select(
         "source", "node", F.when(start, F.lit(0)).cast("bigint").alias("distance"),
         F.when(start, F.lit(0)).alias("hops"), F.when(start, F.array("node")).alias("path"), start.alias("changed"))
-    views = _Views(spark, edges=edges)
+    views = SessionViews(spark, edges=edges)
     below_cap = "" if cap is None else f"WHERE f.distance + e.weight < {int(cap)}"
 
     def step(state: DataFrame, changed_bytes: int) -> DataFrame:
@@ -289,7 +290,7 @@ def paths_within_hops(spark: SparkSession, dedup: DataFrame, sources: Sequence[s
         return spark.sql(f"""
             WITH best AS (
               SELECT source, node, min(named_struct('distance', distance, 'hops', hops, 'path', path)) AS c
-              FROM (SELECT {_join_hint(changed_bytes)} f.source, e.dst AS node, f.distance + e.weight AS distance,
+              FROM (SELECT {join_hint(changed_bytes)} f.source, e.dst AS node, f.distance + e.weight AS distance,
                            f.hops + 1 AS hops, array_append(f.path, e.dst) AS path
                     FROM (SELECT * FROM {view} WHERE changed) f JOIN {views["edges"]} e ON f.node = e.src {below_cap})
               GROUP BY source, node),

@@ -6,9 +6,9 @@ so a user with n records yields n(n-1)/2 pairs, built from the array with two
 generators rather than a self-join that would have to be de-mirrored.
 
 The pair count is quadratic in history length. Histories longer than
-``heavy_history`` are spread over many tasks by repartitioning between the two
-generators, so one very active user does not produce all its pairs in a
-single task; ordinary users pay no extra shuffle.
+HEAVY_HISTORY are cut into blocks that different tasks pair with the rest of the
+history, so one very active user does not produce all its pairs in a single
+task; ordinary users pay no extra shuffle.
 """
 
 from __future__ import annotations
@@ -52,15 +52,23 @@ def render_history(items: Column) -> Column:
 def ordered_pairs(groups: DataFrame, group_col: str, array_col: str,
                   heavy: int = HEAVY_HISTORY) -> DataFrame:
     """(group_col, x, y) for every two positions a < b of each array; x is the
-    element at a, y the element at b."""
+    element at a, y the element at b.
+
+    Arrays of more than ``heavy`` elements are cut into blocks of that many. A task
+    gets one block with all that follows it and pairs the block's elements, so a long
+    array is shuffled once per block and its pairs come from many tasks.
+    """
     n = F.size(array_col)
-    first = groups.select(group_col, array_col,
-                          F.posexplode(array_col).alias("_a", "x"))
-    light = first.where(n <= heavy)
-    heavy_rows = first.where(n > heavy).repartition(group_col, "_a")
-    spread = light.unionByName(heavy_rows)
-    rest = F.slice(array_col, F.col("_a") + 2, F.size(array_col) - F.col("_a") - 1)
-    return spread.select(group_col, "x", F.explode(rest).alias("y"))
+    whole = groups.where(n <= heavy).select(group_col, F.col(array_col).alias("_rest"), n.alias("_own"))
+    start = F.explode(F.sequence(F.lit(0), n - 1, F.lit(heavy))).alias("_start")
+    blocks = (groups.where(n > heavy).select(group_col, array_col, start)
+              .select(group_col, "_start", F.slice(array_col, F.col("_start") + 1, n - F.col("_start")).alias("_rest"))
+              .repartition(group_col, "_start")
+              .select(group_col, "_rest", F.least(F.size("_rest"), F.lit(heavy)).alias("_own")))
+    first = whole.unionByName(blocks).select(
+        group_col, "_rest", F.posexplode(F.slice("_rest", 1, F.col("_own"))).alias("_a", "x"))
+    after = F.slice("_rest", F.col("_a") + 2, F.size("_rest") - F.col("_a") - 1)
+    return first.select(group_col, "x", F.explode(after).alias("y"))
 
 
 def item_pair_rows(histories: DataFrame, heavy: int = HEAVY_HISTORY) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators.components import connected_components
+from quarry.operators.ranking import page_rank
+from quarry.operators.strong import strong_components
 from quarry.plans.ingest import ingest_edges
 from quarry.plans.layout_sql import VALID_EDGES_SQL
 from quarry.session import scratch_path, stage
@@ -119,6 +121,16 @@ def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFra
     return connected_components(valid_edges(spark, tables_dir).select("src", "dst"))
 
 
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, component): nodes that can reach each other, named for the least of them."""
+    return strong_components(spark, valid_edges(spark, tables_dir).select("src", "dst"))
+
+
+def node_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, rank): how important a node is by the importance of those that link to it."""
+    return page_rank(valid_edges(spark, tables_dir))
+
+
 def shortest_paths_job(spark: SparkSession, edge_raw: DataFrame, output_dir: str,
                        source: str = SOURCE, cap: int | None = CAP) -> None:
     """Edge lines to the ordered route report, as one text file.

@@ -9,6 +9,8 @@ from support import raw_lines
 from quarry.operators import graph as G
 from quarry.operators import iterate
 from quarry.operators.chains import contract_chains
+from quarry.operators.ranking import page_rank
+from quarry.operators.strong import strong_components
 from quarry.operators.components import connected_components
 from quarry.sources.layouts import EDGES, typed_rows
 
@@ -238,3 +240,44 @@ def test_degrees_and_adjacency(spark):
     assert deg == {"A": (2, 1), "B": (1, 1), "C": (0, 1)}
     adj = {r.src: dict(r.neighbors) for r in G.adjacency_lists(dedup(spark, lines)).collect()}
     assert adj == {"A": {"B": 7, "A": 2}, "B": {"C": 3}}
+
+
+def reachable(pairs, start):
+    seen, front = {start}, {start}
+    while front:
+        front = {b for a, b in pairs if a in front} - seen
+        seen |= front
+    return seen
+
+
+def test_strong_components_match_mutual_reachability(spark):
+    import random
+    rng = random.Random(11)
+    groups = [[f"n{i:02d}" for i in range(g, 36, 4)] for g in range(4)]
+    pairs = {(rng.choice(group), rng.choice(group)) for group in groups for _ in range(16)}
+    pairs |= {(rng.choice(groups[g]), rng.choice(groups[g + 1])) for g in range(3) for _ in range(3)}
+    # A ring without a way in, and a long way round that starts and ends at one node.
+    pairs |= {("r1", "r2"), ("r2", "r3"), ("r3", "r1"), ("n00", "a9"), ("a9", "a8"), ("a8", "n00"), ("s", "s")}
+    reach = {n: reachable(pairs, n) for pair in pairs for n in pair}
+    expected = {n: min(m for m in reach if m in reach[n] and n in reach[m]) for n in reach}
+    assert len(set(expected.values())) < len(expected) - 5
+    edges = spark.createDataFrame(sorted(pairs) * 2, "src string, dst string")
+    assert {r.node: r.component for r in strong_components(spark, edges).collect()} == expected
+
+
+def test_page_rank_matches_the_exact_solution(spark):
+    import random
+    import numpy as np
+    rng = random.Random(5)
+    nodes = [f"n{i:02d}" for i in range(30)]
+    pairs = sorted({(rng.choice(nodes[:20]), rng.choice(nodes)) for _ in range(60)} | {("x", "y"), ("y", "x"), ("n00", "n00")})
+    names = sorted({n for pair in pairs for n in pair})
+    n, at = len(names), {name: i for i, name in enumerate(names)}
+    passed = np.zeros((n, n))
+    for a, b in pairs:
+        passed[at[b], at[a]] = 1 / sum(src == a for src, _ in pairs)
+    passed[:, passed.sum(axis=0) == 0] = 1 / n
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    ranks = {r.node: r["rank"] for r in page_rank(spark.createDataFrame(pairs * 2, "src string, dst string")).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    assert all(abs(ranks[name] / exact[at[name]] - 1) < 1e-3 for name in names) and len(ranks) == n
