@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.fields import utc_day
+from quarry.operators import itemsets
 from quarry.operators import pairs as P
 from quarry.operators.merge import last_per_key
 from quarry.plans.ingest import ingest_ratings
@@ -23,6 +24,9 @@ from quarry.sources.sinks import content_mark, stage_for, write_table, write_tex
 # First second after the last date that SQL can name.
 END_OF_YEAR_9999 = 253_402_300_800
 TOP_CO_RATED_K = 10
+# A set of items is frequent if so many users, and one user in so many, rated all of it.
+FREQUENT_USERS = 5
+FREQUENT_ONE_IN = 1000
 
 
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,6 +121,19 @@ def item_pair_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _support(_stripped_user_items(spark, tables_dir))
 
 
+def item_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(antecedent, consequent, n_users, confidence, lift): which item is rated by the
+    users who rated a set of others, for all frequent sets.
+
+    The frequent sets with their user counts are written as a table first.
+    """
+    user_items = stage(spark, _stripped_user_items(spark, tables_dir), scratch_path(spark, "user_items"))
+    n_users = user_items.select("user_id").distinct().count()
+    least = max(FREQUENT_USERS, -(-n_users // FREQUENT_ONE_IN))
+    sets = stage(spark, itemsets.frequent_sets(user_items, least), scratch_path(spark, "frequent_sets"))
+    return itemsets.association_rules(sets, n_users)
+
+
 def item_pair_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(item1, item2, n_common, n_union, jaccard) for pairs sharing a rater."""
     ui = _stripped_user_items(spark, tables_dir)

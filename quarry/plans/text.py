@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
+from quarry.operators.index import read_index, word_positions, write_index
+from quarry.session import scratch_path
 from quarry.sources.sinks import write_text_report
 from quarry.sources.tables import read_table
 from quarry.sources.text_files import read_text_lines
@@ -51,6 +53,17 @@ def tf_idf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tf_idf(corpus(spark, tables_dir))
 
 
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, doc_name, positions): where each word stands, as (line_no, position).
+
+    The index is written as a table in which ``operators.index.look_up`` finds a word
+    without reading the rest.
+    """
+    path = scratch_path(spark, "inverted_index")
+    write_index(word_positions(corpus(spark, tables_dir)), path)
+    return read_index(spark, path)
+
+
 def word_bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_bigrams(corpus(spark, tables_dir))
 
