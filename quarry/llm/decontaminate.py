@@ -64,8 +64,9 @@ def _windows(forms: Column, lengths: list[int]) -> Column:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(hash, item_id, place, length, exact, windows, values) of all windows with enough ordinary words.
 
-    An item shorter than a window is one window of its own ``length``. With few
-    ordinary words it is ``exact``: it only counts with its own values.
+    An item shorter than a window is one window of its own ``length``. Of an item
+    without enough ordinary words in any window, all windows are taken as ``exact``:
+    they only count with the item's own values.
     ``windows`` is their number in the item and ``values`` the words behind the
     window's placeholders, null for ordinary words.
     """
@@ -75,10 +76,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         _windows(F.col("forms"), [WINDOW_WORDS])).alias("place", "hash")).where(
         F.col("place") <= F.greatest(F.size("forms") - WINDOW_WORDS, F.lit(0)))
     here = F.slice("forms", F.col("place") + 1, WINDOW_WORDS)
-    literals = F.size(F.filter(here, lambda f: ~f.startswith("<")))
-    short = F.size("forms").between(LEAST_LITERALS, WINDOW_WORDS - 1)
-    kept = placed.where((literals >= LEAST_LITERALS) | short).select(
-        "hash", "item_id", "place", F.size(here).alias("length"), (literals < LEAST_LITERALS).alias("exact"),
+    exact = F.size(F.filter(here, lambda f: ~f.startswith("<"))) < LEAST_LITERALS
+    marked = placed.withColumn("exact", exact).withColumn(
+        "all_exact", F.min("exact").over(Window.partitionBy("item_id")))
+    kept = marked.where("NOT exact OR all_exact").select(
+        "hash", "item_id", "place", F.size(here).alias("length"), "exact",
         _values(F.col("words"), F.col("forms"), F.col("place")).alias("values"))
     return kept.withColumn("windows", F.count("*").over(Window.partitionBy("item_id")))
 
@@ -89,8 +91,9 @@ def _values(words: Column, forms: Column, place: Column) -> Column:
 
 
 def _unchanged() -> Column:
-    """Whether a window's values are all those of the item."""
-    return ~F.exists(F.arrays_zip("asked", "found"), lambda pair: F.coalesce(pair["asked"] != pair["found"], F.lit(False)))
+    """Whether a window's values are all those of the item, as they are if it has none."""
+    changed = F.exists(F.arrays_zip("asked", "found"), lambda pair: F.coalesce(pair["asked"] != pair["found"], F.lit(False)))
+    return ~F.coalesce(changed, F.lit(False))
 
 
 def _longest_run(places: Column) -> Column:
@@ -112,8 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent values, however often it repeats them. It is LEAST_SHARE or more,
     or the document holds LEAST_RUN consecutive words of the item.
     ``changed_values`` is the number of the item's values that differ. Null and
-    empty texts hold nothing, and items of fewer than LEAST_LITERALS words are
-    not looked for, since any text may hold them. Rows without a doc_id cannot be
+    empty texts hold nothing. An item of few words is found wherever a text holds
+    just these words. Rows without a doc_id cannot be
     named and are left out; repeated rows count once. Without documents or items
     the result is empty.
     """

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -50,34 +50,46 @@ def splits_at_markers(model: sentencepiece.SentencePieceProcessor) -> bool:
             and model.encode("  a ") != model.encode("a"))
 
 
-def marked_words(text: str) -> list[str]:
+def marked_words(text: str) -> list[str | None]:
     """The marked words of a text, each without the first marker.
 
-    The library puts that marker back when it encodes the word, except that
-    it gives an empty word no ids; a lone marker is therefore kept whole.
+    The library puts that marker back when it encodes the word, except that it gives
+    an empty word no ids; None stands for a marker on its own.
     """
-    return [word[1:] or MARKER for word in MARKED_WORD.findall(" " + text)] if text else []
+    return [word[1:] or None for word in MARKED_WORD.findall(" " + text)] if text else []
+
+
+def _segmenter(processor: sentencepiece.SentencePieceProcessor) -> Callable[[list[str]], pa.ListArray]:
+    """A function from texts to their ids that segments each distinct marked word once."""
+    if not splits_at_markers(processor):
+        return lambda texts: pa.array(processor.encode(texts, num_threads=1), pa.list_(pa.int32()))
+    lone = [processor.piece_to_id(MARKER)]
+
+    def segment(words: list[str | None]) -> list[list[int]]:
+        found = processor.encode([w or "" for w in words], num_threads=1)
+        return [lone if w is None else ids for w, ids in zip(words, found)]
+
+    table = ListTable(segment)
+    return lambda texts: table.lay_out(marked_words(t) for t in texts)
 
 
 def encode(text: Column, model: bytes) -> Column:
-    """Piece ids of each whole text as ``array<int>``; null and empty texts have none."""
+    """Piece ids of each whole text and the text they decode to, ``struct<ids: array<int>,
+    decoded: string>``; null and empty texts have no ids and decode to an empty text.
 
-    @F.arrow_udf("array<int>")
+    Both come from one function, so that a task keeps a single Python worker.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        whole = not splits_at_markers(processor)
-        lone = [processor.piece_to_id(MARKER)]
-
-        def segment(words: list[str]) -> list[list[int]]:
-            found = processor.encode(words, num_threads=1)
-            return found if whole else [lone if w == MARKER else ids
-                                        for w, ids in zip(words, found)]
-
-        table = ListTable(segment)
+        segment = _segmenter(processor)
         for texts in batches:
-            yield pa.concat_arrays(
-                [table.lay_out([t] if whole else marked_words(t) for t in group)
-                 for group in slices(texts)] or [pa.array([], pa.list_(pa.int32()))])
+            lists, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            for group in slices(texts):
+                lists.append(segment(group))
+                decoded.append(pa.array([processor.decode(ids.as_py()) or "" for ids in lists[-1]], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
     # Spark may repeat a deterministic function for each use of its column.
     return piece_ids.asNondeterministic()(text)
@@ -98,10 +110,8 @@ def decode(ids: Column, model: bytes) -> Column:
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     model = load_model()
-    encoded = read_table(spark, tables_dir, "documents").select(
-        "doc_id", encode(F.col("text"), model).alias("ids"))
-    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), model).alias("piece"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined, 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+        "doc_id", F.size("piece.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("piece.decoded", 256).alias("decoded_sha256"))

@@ -4,8 +4,8 @@ Three patterns find assignments to password-like names, access keys and long
 hexadecimal strings. Any other long string of key characters is a candidate: a
 window slides over it, and the Shannon entropy of the window is kept up to date
 from the counts of the character that enters and the one that leaves. A string
-is reported if its entropy reaches the threshold of its character class and no
-entry of the allow-list fits it.
+is reported if its entropy reaches the threshold of its character class and it is
+not on the allow-list of harmless shapes.
 
 Everything is built from SQL functions. Spark has none that gives the positions
 of all matches, so matches are set off by a separator, the text is split there,
@@ -14,6 +14,7 @@ and positions follow from the lengths of the pieces.
 
 from __future__ import annotations
 
+from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,13 +51,14 @@ class CharacterClass(NamedTuple):
 
 #: The first class that fits a candidate applies.
 CLASSES = (CharacterClass("^[0-9A-Fa-f]+$", 3.0), CharacterClass("^[0-9A-Za-z]+$", 3.7), CharacterClass("", 3.9))
-#: Harmless strings: no digits (words and names), no letters, UUIDs, paths and dates of words and numbers.
-ALLOWED = (
-    "^[^0-9]+$",
-    "^[^A-Za-z]+$",
-    "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    "^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
-)
+#: Strings without this are harmless: words, numbers, and paths and dates made of them.
+MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]"
+#: So are UUIDs.
+ALLOWED = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+#: Characters from + to z get numbers from 0 on; a bigint holds the counts of twelve, five bits each.
+FIRST, CODES, PACKED, BITS = ord("+"), ord("z") - ord("+") + 1, 12, 5
+#: Fixed-point scale, so that sums of logarithms neither drift nor depend on their order.
+ONE = 1 << 32
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
@@ -82,38 +84,46 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The greatest Shannon entropy, in bits, of any ``window`` characters in a row.
+    """The greatest Shannon entropy, in bits, of any ``window`` candidate characters in a row.
 
-    Zero for a value shorter than the window. With counts c that sum to n, the
-    entropy is log2(n) - sum(c * log2(c)) / n; only the terms of the character
-    that enters and the one that leaves change from one window to the next.
+    Zero for a value shorter than the window, which has at most 31 characters. With
+    counts c that sum to n, the entropy is log2(n) - sum(c * log2(c)) / n. The counts
+    and the sum are kept from one window to the next, and only those of the character
+    that enters and the one that leaves are changed.
     """
-    term = lambda count: F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
-    count_in = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
-
-    def step(state: Column, i: Column) -> Column:
-        held = F.substring(value, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaving = F.when(i > window, F.substring(value, i - window, F.lit(1))).otherwise(F.lit(""))
-        stay = F.when(i > window, F.substring(held, F.lit(2), F.lit(window))).otherwise(held)
-        entering = F.substring(value, i, F.lit(1))
-        out = F.when(i > window, count_in(held, leaving)).otherwise(0)
-        into = count_in(stay, entering)
-        total = state["sum"] - term(out) + term(out - 1) - term(into) + term(into + 1)
-        bits = F.log2(F.lit(float(window))) - total / window
-        return F.struct(total.alias("sum"),
-                        F.when(i >= window, F.greatest(state["best"], bits)).otherwise(state["best"]).alias("best"))
-
-    places = F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1)))
-    return F.aggregate(places, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")),
-                       step, lambda state: state["best"])
+    terms = F.array(*(F.lit(round(c * log2(c) * ONE) if c else 0).cast("bigint") for c in range(window + 2)))
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST)
+    before = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
+    steps = F.slice(F.arrays_zip(codes.alias("enters"), before.alias("leaves")), 1, F.length(value))
+    place = lambda code: F.floor(code / PACKED).cast("int")
+    one = lambda code: F.call_function("shiftleft", F.lit(1).cast("bigint"), (code % PACKED) * BITS)
+    count = lambda counts, code: F.call_function(
+        "shiftright", F.get(counts, place(code)), (code % PACKED) * BITS).bitwiseAND(F.lit(2**BITS - 1)).cast("int")
+
+    def step(state: Column, at: Column) -> Column:
+        enters, leaves, counts = at["enters"], at["leaves"], state["counts"]
+        more, less = count(counts, enters), count(counts, leaves)
+        gone = F.when(leaves.isNull(), 0).otherwise(F.get(terms, less - 1) - F.get(terms, less))
+        same = F.coalesce(enters == leaves, F.lit(False))
+        total = F.when(same, state["sum"]).otherwise(
+            state["sum"] + F.get(terms, more + 1) - F.get(terms, more) + gone)
+        updated = F.when(same, counts).otherwise(F.transform(counts, lambda packed, i: (
+            packed + F.when(i == place(enters), one(enters)).otherwise(0)
+            - F.when(i == place(leaves), one(leaves)).otherwise(0))))
+        seen = state["seen"] + 1
+        return F.struct(updated.alias("counts"), total.alias("sum"), seen.alias("seen"),
+                        F.when(seen >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    none = F.array_repeat(F.lit(0).cast("bigint"), -(-CODES // PACKED))
+    first = F.struct(none.alias("counts"), F.lit(0).cast("bigint").alias("sum"), F.lit(0).alias("seen"),
+                     F.lit(round(window * log2(window) * ONE)).cast("bigint").alias("least"))
+    return F.aggregate(steps, first, step, lambda state: log2(window) - state["least"] / ONE / window)
 
 
 def is_random(value: Column) -> Column:
     """Whether a candidate looks like a key: enough entropy and not allowed."""
     needed = F.coalesce(*(F.when(value.rlike(c.pattern), F.lit(c.bits)) for c in CLASSES))
-    allowed = [value.rlike(pattern) for pattern in ALLOWED]
-    return F.when(allowed[0] | allowed[1] | allowed[2] | allowed[3], False).otherwise(
-        window_entropy(value) >= needed)
+    return F.when(~value.rlike(MIXED) | value.rlike(ALLOWED), False).otherwise(window_entropy(value) >= needed)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

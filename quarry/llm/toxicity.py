@@ -9,8 +9,9 @@ segments, the stretches whose weights sum up highest.
 
 The best segment of harmless text follows an extreme-value distribution: the
 number expected to reach a score by chance falls exponentially with the score and
-rises with the length of the text. That number ranks documents of any length on
-one scale, and a logistic curve turns it into a probability.
+rises with the length of the text. All passages of which less than one is expected
+count towards a document, each by the logarithm of that number, and a logistic curve
+turns their sum into a probability.
 """
 
 from __future__ import annotations
@@ -31,13 +32,11 @@ from quarry.sources.tables import read_table
 #: Labelled documents of each class that the weights are learned from.
 SAMPLE_DOCUMENTS = 5_000
 #: Weight of the prior against that of the sample, and the z-score from which a word counts.
-PRIOR_SHARE, LEAST_Z = 0.05, 3.3
+PRIOR_SHARE, LEAST_Z = 0.1, 3.0
 #: Letters of the word beginnings that have weights.
 BEGINNINGS = range(4, 9)
-#: Words and beginnings of the model: the most significant ones.
-MODEL_WORDS = 50_000
 #: What each word without a weight takes off a segment's score.
-DRIFT = 0.08
+DRIFT = 0.15
 #: A passage is significant if fewer are expected by chance in its text.
 SIGNIFICANT = 0.01
 TOXIC_FROM = 0.7
@@ -136,7 +135,7 @@ def word_weights(labelled: DataFrame) -> dict[str, tuple[float, float]]:
     delta = odds(F.col("t"), toxic) - odds(F.col("c"), clean)
     spread = F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior))
     rows = (counts.select("form", delta.alias("weight"), (delta / spread).alias("z"))
-            .where(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "form").limit(MODEL_WORDS).collect())
+            .where(F.abs("z") >= LEAST_Z).collect())
     return {row["form"]: (row["weight"], row["z"]) for row in rows}
 
 
@@ -177,14 +176,26 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
     weights = word_weights(labelled)
     if not weights:
         return None
-    found = np.array(labelled.select("toxic", passages(F.col("text"), weights).alias("found")).select(
-        "toxic", "found.n_words", F.coalesce(F.array_max("found.passages.weight"), F.lit(0.0))).collect(), float)
-    toxic, length, best = found.T
-    length = np.maximum(length, 1)
-    clean = toxic == 0
-    decay, factor = extreme_values(best[clean], length[clean])
-    slope, offset = _logistic(decay * best - np.log(factor * length), toxic)
-    return Model(weights, decay, factor, slope, offset)
+    found = stage(labelled.select("toxic", passages(F.col("text"), weights).alias("_found")), "toxic-passages")
+    clean = np.array(found.where("toxic = 0").select(
+        "_found.n_words", F.coalesce(F.array_max("_found.passages.weight"), F.lit(0.0))).collect(), float)
+    decay, factor = extreme_values(clean[:, 1], np.maximum(clean[:, 0], 1))
+    judged = np.array(found.select("toxic", _evidence(decay, factor)).collect(), float)
+    return Model(weights, decay, factor, *_logistic(judged[:, 1], judged[:, 0]))
+
+
+def _surprise(weight: Column, decay: float, factor: float) -> Column:
+    """Minus the logarithm of the number of passages of this weight expected by chance."""
+    return weight * decay - F.log(F.greatest("_found.n_words", F.lit(1)) * factor)
+
+
+def _evidence(decay: float, factor: float) -> Column:
+    """The surprises of all passages that are no matter of chance, summed; if there are
+    none, that of the best passage, which is negative."""
+    surprises = F.transform("_found.passages", lambda p: _surprise(p["weight"], decay, factor))
+    best = F.coalesce(F.array_max(surprises), _surprise(F.lit(0.0), decay, factor))
+    return F.when(best <= 0, best).otherwise(
+        F.aggregate(surprises, F.lit(0.0), lambda total, x: total + F.greatest(x, F.lit(0.0))))
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -198,10 +209,8 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     if model is None:
         none = F.array().cast("array<struct<start:int,end:int,weight:double,expected:double>>")
         return docs.withColumns({"score": F.lit(0.0), "toxic_passages": none})
-    expected = lambda weight: (F.greatest("_found.n_words", F.lit(1)) * model.factor
-                               * F.exp(-model.decay * weight))
-    best = F.coalesce(F.array_max("_found.passages.weight"), F.lit(0.0))
-    evidence = best * model.decay - F.log(F.greatest("_found.n_words", F.lit(1)) * model.factor)
+    expected = lambda weight: F.exp(-_surprise(weight, model.decay, model.factor))
+    evidence = _evidence(model.decay, model.factor)
     return docs.withColumn("_found", passages(F.col("text"), model.weights)).withColumns({
         "score": 1 / (1 + F.exp(-(evidence * model.slope + model.offset))),
         "toxic_passages": F.filter(F.transform("_found.passages", lambda p: F.struct(

@@ -101,16 +101,21 @@ def test_one_inconsistent_value_leaves_the_other_windows(spark):
     assert [(r.doc_id, r.changed_values) for r in found] == [(1, 1)] and 0.5 < found[0].share < 1
 
 
+NAMES = "Ada Bela Caro Dino Edda Fritz Gesa Hanno Ilka Jonas Karla Linus"
+
+
 def test_short_items_and_long_parts_are_found(spark):
     item = ("A farmer packs red apples and green pears into every box before the truck leaves for the market "
             "where a baker buys half of the boxes and gives the rest to the school that stands behind the old mill")
-    benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?"), (3, "What is 12 times 13?")],
-                                      "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?"), (3, "What is 12 times 13?"),
+                                       (4, "Photosynthesis equation"), (5, NAMES)], "item_id long, text string")
     docs = documents(spark, [(1, " ".join(item.split()[:14])), (2, " ".join(item.split()[:12])),
                              (3, "Quiz. What is the capital of France? Paris"), (4, "what is 12 times 13"),
-                             (5, "So what is 12 times 14 then"), (6, "the capital of France")])
+                             (5, "So what is 12 times 14 then"), (6, "the capital of France"),
+                             (7, "the photosynthesis equation says"), (8, "photosynthesis has an equation"),
+                             (9, f"Members: {NAMES}."), (10, " ".join(reversed(NAMES.split())))])
     found = decontaminate.find_leaks(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (4, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (4, 3), (7, 4), (9, 5)]
 
 
 def test_repeated_phrases_count_once(spark):
@@ -176,3 +181,14 @@ def test_pipeline_judges_rows_with_missing_and_repeated_ids(spark, data_root):
     assert texts(corpus_pipeline.drop_exact_copies, rows) == sorted([(3, a), (5, b), (5, c)])
     assert texts(corpus_pipeline.drop_near_copies, rows) == sorted([(3, a), (4, b), (5, c)])
     assert texts(corpus_pipeline.drop_benchmark_leaks, [(None, item), (1, item), (1, a)]) == [(1, a)]
+
+
+def test_pipeline_runs_on_tables_and_keeps_clashing_columns(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{source}/documents.parquet").limit(80)
+    docs = docs.unionByName(docs.limit(5)).withColumn("row_number", F.col("doc_id") + 70).withColumn("piece_ids", F.lit(1))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{source}/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert 20 < len(kept) <= 80 and len({r.doc_id for r in kept}) == len(kept)
+    assert all(r.row_number == r.doc_id + 70 and len(r.piece_ids) > 0 for r in kept)

@@ -2,7 +2,10 @@
 
 import hashlib
 import math
+import random
 import re
+import string
+import time
 import zlib
 from collections import Counter
 
@@ -25,15 +28,18 @@ def odd(spark):
                                  "doc_id long, text string, in_target boolean").cache()
 
 
-def test_pieces_equal_the_library(odd):
+def test_pieces_equal_the_library(spark):
     model = pieces.load_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    encoded = odd.select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    rows = encoded.withColumn("decoded", pieces.decode(F.col("ids"), model)).collect()
-    assert len(rows) == len(ODD)
+    draw = random.Random(8)
+    texts = [*ODD, "▁", "▁▁", " ▁", "a ▁", "▁ ", " ", *("".join(draw.choices("▁▁  ab\n1", k=k % 9)) for k in range(600))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", pieces.encode(F.col("text"), model).alias("piece")).select(
+        "doc_id", "piece.*", pieces.decode(F.col("piece.ids"), model).alias("again")).collect()
+    assert len(rows) == len(texts)
     for row in rows:
-        assert row.ids == library.encode(ODD[row.doc_id] or "")
-        assert row.decoded == library.decode(row.ids)
+        assert row.ids == library.encode(texts[row.doc_id] or "")
+        assert row.decoded == row.again == library.decode(row.ids)
 
 
 def test_token_files_keep_ids_and_positions(spark, odd, tmp_path):
@@ -111,6 +117,18 @@ def test_window_entropy_matches_counts(spark):
         assert math.isclose(row.bits, max(entropy, default=0.0), abs_tol=1e-9)
 
 
+def test_strings_of_a_million_characters_are_scanned(spark):
+    # Strings made up for this test: parts of words and numbers, and random key characters.
+    draw = random.Random(6)
+    texts = ["item-7-" * 143_000, "".join(draw.choices(string.ascii_letters + string.digits + "+/", k=1_000_000)), "a1" * 500_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    found = {r.doc_id: [(s.start, s.end) for s in r.added] for r in secret_scan.find_secrets(docs).collect()}
+    assert found == {0: [], 1: [(0, 1_000_000)], 2: []}
+    assert time.monotonic() - began < 60
+    assert secret_scan.find_secrets(docs.limit(0)).count() == 0
+
+
 def test_maximal_segments_match_recursive_definition():
     def expected(weights, start, end):
         best = max(((sum(weights[i:j]), i, j) for i in range(start, end) for j in range(i + 1, end + 1)),
