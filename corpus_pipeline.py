@@ -31,7 +31,7 @@ def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], nulls_last
     keyed, key = docs, "doc_id"
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows != ids:
-        key = "row_number"
+        key = "_".join(["row", *docs.columns])  # longer than any of their names, so it is none of them
         numbered = stage(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
         order = F.asc_nulls_last("doc_id") if nulls_last else F.asc_nulls_first("doc_id")
         keyed = stage(numbered.orderBy(order, key).withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
@@ -64,10 +64,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds piece_ids, and round_trip: whether they decode to the very text."""
-    model = pieces.load_model()
-    encoded = docs.withColumn("piece_ids", pieces.encode(F.col("text"), model))
-    return encoded.withColumn("round_trip", pieces.decode(F.col("piece_ids"), model) == F.coalesce("text", F.lit("")))
+    """Adds piece_ids, and round_trip: whether they decode to the very text.
+
+    Columns that already have these names are replaced.
+    """
+    encoded = docs.select(F.struct("*").alias("doc"), pieces.encode(F.col("text"), pieces.load_model()).alias("piece"))
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("piece_ids", "round_trip")]
+    return encoded.select(*kept, F.col("piece.ids").alias("piece_ids"),
+                          (F.col("piece.decoded") == F.coalesce("doc.text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [
