@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as text_ops
 from quarry.plans import graph, ratings, text
-from support import corpus
+from support import corpus, raw_lines
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +47,20 @@ def test_pair_support_within_a_tenth(spark, tables):
     assert all(exact[p] >= 0.9 * least and abs(n - exact[p]) <= 0.1 * exact[p] for p, n in found.items())
 
 
-def test_similar_rater_sets_are_found(spark, tables):
+def test_similar_rater_sets_are_found(spark, tmp_path):
+    """Made-up pairs of items with 20 raters each, 16 of them shared."""
+    lines = [f"u{pair}-{user}::{side}{pair}::3" for pair in range(100) for side, users in (("a", range(20)), ("b", range(4, 24)))
+             for user in users]
+    raw_lines(spark, lines).write.parquet(str(tmp_path / "rating_lines.parquet"))
+    found = {(r.item1, r.item2): r.jaccard_est for r in ratings.approx_item_jaccard(spark, str(tmp_path)).collect()}
+    assert sum((f"a{pair}", f"b{pair}") in found for pair in range(100)) >= 95
+    assert all(s == pytest.approx(16 / 24) for s in found.values())
+
+
+def test_reported_similarity_is_exact(spark, tables):
     exact = {(r.item1, r.item2): r.jaccard
              for r in ratings.item_pair_jaccard(spark, tables).where("jaccard >= 0.3").collect()}
     found = {(r.item1, r.item2): r.jaccard_est for r in ratings.approx_item_jaccard(spark, tables).collect()}
-    high = [pair for pair, s in exact.items() if s >= 0.6]
-    assert sum(pair in found for pair in high) >= 0.95 * len(high)
     assert all(s == pytest.approx(exact[pair]) and s >= ratings.JACCARD_THRESHOLD for pair, s in found.items())
 
 
