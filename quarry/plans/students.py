@@ -7,12 +7,13 @@ merge keeps the sides apart, so a student's name never blanks its marks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.merge import fill_missing, full_outer_merge, last_per_key, top_k, union_inputs
 from quarry.plans.ingest import ingest_marks, ingest_students
 from quarry.plans.layout_sql import VALID_MARKS_SQL, VALID_STUDENTS_SQL
+from quarry.session import stage
 from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
 from quarry.sources.sinks import write_table, write_text_report
 
@@ -61,6 +62,29 @@ def all_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_inputs(students, marks, {"name": "", "assign_1": -1, "assign_2": -1})
 
 
+def record_history(students: DataFrame, marks: DataFrame) -> DataFrame:
+    """(id, valid_from, valid_to, name, assign_1, assign_2): every state of each merged record.
+
+    At any instant a record holds the lines with the greatest line_id that have landed
+    by then. A line that changes no value starts no period; the current one has no end.
+    """
+    lines = students.select("id", "landed_at", F.struct("line_id", "name").alias("s")).unionByName(
+        marks.select("id", "landed_at", F.struct("line_id", "assign_1", "assign_2").alias("m")),
+        allowMissingColumns=True)
+    by_time = Window.partitionBy("id").orderBy("landed_at")  # rows of one instant see each other
+    states = lines.select("id", "landed_at", F.max("s").over(by_time).alias("s"), F.max("m").over(by_time).alias("m"))
+    states = fill_missing(states.select("id", "landed_at", "s.name", "m.assign_1", "m.assign_2").distinct(), MISSING)
+    record = F.struct("name", "assign_1", "assign_2")
+    starts = states.withColumn("changed", ~record.eqNullSafe(F.lag(record).over(by_time))).where("changed")
+    return starts.select("id", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_time).alias("valid_to"),
+                         "name", "assign_1", "assign_2")
+
+
+def student_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each merged student record changed as lines arrived, written as a table."""
+    return stage(record_history(ingest_students(spark, tables_dir), ingest_marks(spark, tables_dir)), "record-history")
+
+
 def unmatched_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, side) for ids present among students or marks but not both."""
     students = ingest_students(spark, tables_dir).select("id").distinct()
@@ -168,3 +192,19 @@ SELECT id, count(*)::BIGINT AS n_lines, count(DISTINCT name)::BIGINT AS n_names,
        arg_max(name, line_id) AS latest_name
 FROM ({VALID_STUDENTS_SQL}) GROUP BY id HAVING count(DISTINCT name) >= 2
 """
+
+STUDENT_RECORD_HISTORY_SQL = f"""
+WITH l AS (
+  SELECT id, landed_at, line_id AS s, name, NULL AS m, NULL AS assign_1, NULL AS assign_2 FROM ({VALID_STUDENTS_SQL})
+  UNION ALL SELECT id, landed_at, NULL, NULL, line_id, assign_1, assign_2 FROM ({VALID_MARKS_SQL})),
+t AS (SELECT DISTINCT id, landed_at FROM l),
+r AS (
+  SELECT t.id, t.landed_at, coalesce(arg_max(name, s), '') AS name, coalesce(arg_max(assign_1, m), -1) AS assign_1,
+         coalesce(arg_max(assign_2, m), -1) AS assign_2
+  FROM t JOIN l ON t.id = l.id AND l.landed_at <= t.landed_at GROUP BY t.id, t.landed_at),
+c AS (
+  SELECT *, lag(name || '/' || assign_1 || '/' || assign_2) OVER (PARTITION BY id ORDER BY landed_at) AS before FROM r)
+SELECT id, landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY id ORDER BY landed_at) AS valid_to,
+       name, assign_1::INTEGER AS assign_1, assign_2::INTEGER AS assign_2
+FROM c WHERE before IS DISTINCT FROM name || '/' || assign_1 || '/' || assign_2
+"""
