@@ -312,6 +312,65 @@ def paths_within_hops(spark: SparkSession, dedup: DataFrame, sources: Sequence[s
     return state.where(F.col("distance").isNotNull()).drop("changed")
 
 
+def best_routes_by_hops(spark: SparkSession, dedup: DataFrame, source: str, work_dir: str,
+                        cap: int | None = 5000) -> DataFrame:
+    """(node, hops, distance, path): the best route for each number of edges that allows a shorter one.
+
+    A row's route is shorter than all routes to its node with fewer edges; of
+    equally long ones with as many edges it is the least node list. Only such routes
+    can be parts of others, so round k goes on from the rows that round k - 1 found.
+    The state keeps distances; routes are written once, by the round that finds them.
+    """
+    edges = dedup.select("src", "dst", F.col("weight").cast("bigint").alias("weight"))
+    salted, nodes = split_hubs(edges, graph_nodes(dedup).select("node").unionByName(
+        spark.createDataFrame([(source,)], "node string")).distinct())
+    salted = salted.repartition("src", "salt").persist()
+    start = F.col("node") == source
+    initial = nodes.select("node", "salts", F.when(start, F.lit(0)).cast("bigint").alias("distance"),
+                           F.when(start, F.array("node")).alias("path"), start.alias("changed"))
+    views = SessionViews(spark, edges=salted)
+    below_cap = "" if cap is None else f"WHERE f.distance + e.weight < {int(cap)}"
+    found, rounds = f"{work_dir.rstrip('/')}/found", 0
+
+    def keep(state: DataFrame) -> None:
+        state.where("changed").select("node", F.lit(rounds).alias("hops"), "distance", "path") \
+            .write.parquet(f"{found}/round={rounds}")
+
+    def step(state: DataFrame, changed_bytes: int) -> DataFrame:
+        nonlocal rounds
+        keep(state)
+        rounds += 1
+        view = views.bind_state(state)
+        return spark.sql(f"""
+            WITH front AS (
+              SELECT node, distance, path, explode(sequence(0, salts - 1)) AS salt FROM {view} WHERE changed),
+            best AS (
+              SELECT node, min(named_struct('distance', distance, 'path', path)) AS c
+              FROM (SELECT {join_hint(changed_bytes)} e.dst AS node, f.distance + e.weight AS distance,
+                           array_append(f.path, e.dst) AS path
+                    FROM front f JOIN {views["edges"]} e ON f.node = e.src AND f.salt = e.salt {below_cap})
+              GROUP BY node),
+            merged AS (
+              SELECT s.*, b.c, b.c IS NOT NULL AND (s.distance IS NULL OR b.c.distance < s.distance) AS better
+              FROM {view} s LEFT JOIN best b ON s.node = b.node)
+            SELECT node, salts, IF(better, c.distance, distance) AS distance, IF(better, c.path, NULL) AS path,
+                   better AS changed
+            FROM merged""")
+
+    # A route that comes back to a node with less weight than before went round a negative cycle.
+    back = F.array_contains(F.slice("path", F.lit(1), F.size("path") - 1), F.col("node"))
+    circular = F.max(F.when(F.col("changed") & back, F.lit(source))).alias("cycle_source")
+    row_bytes = F.octet_length(F.array_join("path", "")).cast("bigint") + 16 * F.size("path") + 100
+    try:
+        iterate_to_fixpoint(spark, initial, step, ["node"], row_bytes, work_dir, metrics=[circular],
+                            check=_fail_on_cycle, resume=False)
+    finally:
+        salted.unpersist()
+        views.drop()
+    return spark.read.schema("node string, hops int, distance bigint, path array<string>").option(
+        "recursiveFileLookup", True).parquet(found)
+
+
 def single_source_routes(spark: SparkSession, dedup: DataFrame, source: str, work_dir: str,
                          cap: int | None = 5000, resume: bool = True,
                          warm_start: DataFrame | None = None,

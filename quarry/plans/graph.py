@@ -98,6 +98,26 @@ def shortest_paths_within_hops(spark: SparkSession, tables_dir: str, source: str
     return routes.where(F.col("node") != source).select("node", "distance", "hops", "path")
 
 
+def route_report_by_hops(spark: SparkSession, tables_dir: str, source: str = SOURCE,
+                         cap: int | None = CAP) -> DataFrame:
+    """(node, hops, distance, path): a node's best route for each number of edges that allows a shorter one.
+
+    A node's row with the most hops up to k is its best route of at most k edges.
+    Nodes without a route have one row, with -1, -1 and ''. The rows are also written
+    as a text report, ordered by node and hops, under the checkpoint folder.
+    """
+    work = scratch_path(spark, "route_report_by_hops")
+    dedup = staged_edges(spark, tables_dir, work)
+    routes = G.best_routes_by_hops(spark, dedup, source, work, cap)
+    nodes = G.graph_nodes(dedup).select("node").where(F.col("node") != source)
+    none = F.lit(-1)
+    rows = stage(nodes.join(routes, "node", "left").select(
+        "node", F.coalesce("hops", none).alias("hops"), F.coalesce("distance", none.cast("bigint")).alias("distance"),
+        F.coalesce(F.array_join("path", "-"), F.lit("")).alias("path")), "routes-by-hops")
+    write_text_report(rows, F.concat_ws(",", *rows.columns), ["node", "hops"], f"{work}/report")
+    return rows
+
+
 def multi_source_shortest_paths(spark: SparkSession, tables_dir: str,
                                 sources: tuple[str, ...] = HUB_SOURCES,
                                 cap: int | None = CAP) -> DataFrame:
@@ -230,6 +250,23 @@ SELECT node, distance, hops, path FROM ({_routes_sql(f"['{SOURCE}']", HOP_LIMIT)
 WHERE node <> '{SOURCE}'
 """
 
+# Round r holds the best route of exactly r edges to each node.
+ROUTE_REPORT_BY_HOPS_SQL = f"""
+WITH RECURSIVE
+e AS ({_DEDUP}),
+st(r, node, b) AS (
+  SELECT 0, '{SOURCE}', {{'d': 0::BIGINT, 'p': ['{SOURCE}']}}
+  UNION ALL
+  SELECT r + 1, dst, min({{'d': b.d + weight, 'p': b.p || [dst]}})
+  FROM st JOIN e ON node = src WHERE r < {_ROUNDS} AND b.d + weight < {CAP} GROUP BY r, dst),
+f AS (SELECT *, min(b.d) OVER (PARTITION BY node ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM st)
+SELECT v.node, coalesce(r, -1)::INTEGER AS hops, coalesce(b.d, -1)::BIGINT AS distance,
+       coalesce(array_to_string(b.p, '-'), '') AS path
+FROM ({_NODES}) v LEFT JOIN (SELECT * FROM f WHERE before IS NULL OR b.d < before) f ON v.node = f.node
+WHERE v.node <> '{SOURCE}'
+"""
+
 MULTI_SOURCE_SHORTEST_PATHS_SQL = f"""
 SELECT * FROM ({_routes_sql("[" + ", ".join(f"'{s}'" for s in HUB_SOURCES) + "]")})
 WHERE node <> source

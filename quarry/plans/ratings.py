@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from quarry.functions.fields import utc_day
 from quarry.operators import itemsets
 from quarry.operators import pairs as P
+from quarry.operators.leniency import fair_scores
 from quarry.operators.merge import last_per_key
 from quarry.plans.ingest import ingest_ratings
 from quarry.plans.layout_sql import VALID_RATINGS_SQL
@@ -186,6 +187,12 @@ def item_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("rating").alias("max_rating"))
 
 
+def fair_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(item, n_ratings, mean_rating, score): items scored without the leniency of their raters."""
+    r = valid_ratings(spark, tables_dir).withColumn("item", P.strip_parentheses(F.col("item")))
+    return fair_scores(last_per_key(r, ["user_id", "item"], ["rating"]))
+
+
 def item_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(item, month, n_ratings, mean_rating) by UTC month of rating time.
 

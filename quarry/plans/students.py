@@ -18,6 +18,9 @@ from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
 from quarry.sources.sinks import write_table, write_text_report
 
 TOP_STUDENTS_K = 10
+#: All characters that Unicode counts as white space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 MISSING = {"name": "", "assign_1": -1, "assign_2": -1}
 
 
@@ -94,6 +97,29 @@ def unmatched_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("id", F.when(F.col("s"), "student_only").otherwise("marks_only").alias("side")))
 
 
+def match_stray_marks(students: DataFrame, marks: DataFrame) -> DataFrame:
+    """(id, student_id, n_alike, has_own_marks, assign_1, assign_2) for each id with marks but no student.
+
+    Ids are alike if only case or surrounding white space tells them apart.
+    ``student_id`` is the student meant, if exactly one is alike, and
+    ``has_own_marks`` tells whether that student has marks under the right id too.
+    """
+    known, latest = students.select("id").distinct(), latest_marks(marks)
+    alike = F.lower(F.btrim("id", F.lit(WHITE_SPACE))).alias("plain_id")
+    # Marks first: has_own_marks comes with the students' own ids, without another look at the marks.
+    owners = known.join(latest.select("id", F.lit(True).alias("own")), "id", "left").groupBy(alike).agg(
+        F.count("*").alias("n_alike"), F.min("id").alias("student_id"), F.first("own").isNotNull().alias("own"))
+    only = F.col("n_alike") == 1
+    return latest.join(known, "id", "left_anti").withColumn("plain_id", alike).join(owners, "plain_id", "left").select(
+        "id", F.when(only, F.col("student_id")).alias("student_id"), F.coalesce("n_alike", F.lit(0)).alias("n_alike"),
+        F.when(only, F.col("own")).alias("has_own_marks"), "assign_1", "assign_2")
+
+
+def stray_mark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student meant by each id that has marks but no student."""
+    return match_stray_marks(ingest_students(spark, tables_dir), ingest_marks(spark, tables_dir))
+
+
 def assignment_mark_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(assignment, n_ids, mean, min_mark, max_mark) over the latest marks per id."""
     marks = latest_marks(ingest_marks(spark, tables_dir))
@@ -172,6 +198,16 @@ SELECT id, CASE WHEN has_student THEN 'student_only' ELSE 'marks_only' END AS si
 FROM ({MERGED_STUDENT_MARKS_SQL}) WHERE has_student <> has_marks
 """
 
+STRAY_MARK_MATCHES_SQL = f"""
+WITH s AS (SELECT id, lower(trim(id, '{WHITE_SPACE}')) AS plain_id FROM ({_LATEST_STUDENTS})),
+m AS (SELECT *, lower(trim(id, '{WHITE_SPACE}')) AS plain_id FROM ({_LATEST_MARKS})),
+f AS (SELECT m.id, m.assign_1, m.assign_2, count(s.id) AS n_alike, min(s.id) AS one
+      FROM m LEFT JOIN s USING (plain_id) WHERE m.id NOT IN (SELECT id FROM s) GROUP BY ALL)
+SELECT id, CASE WHEN n_alike = 1 THEN one END AS student_id, n_alike,
+       CASE WHEN n_alike = 1 THEN one IN (SELECT id FROM m) END AS has_own_marks, assign_1, assign_2
+FROM f
+"""
+
 ASSIGNMENT_MARK_SUMMARY_SQL = f"""
 SELECT 1 AS assignment, count(assign_1)::BIGINT AS n_ids, avg(assign_1) AS mean,
        min(assign_1) AS min_mark, max(assign_1) AS max_mark FROM ({_LATEST_MARKS})

@@ -281,3 +281,14 @@ def test_page_rank_matches_the_exact_solution(spark):
     ranks = {r.node: r["rank"] for r in page_rank(spark.createDataFrame(pairs * 2, "src string, dst string")).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9
     assert all(abs(ranks[name] / exact[at[name]] - 1) < 1e-3 for name in names) and len(ranks) == n
+
+
+def test_best_routes_for_each_number_of_edges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(G, "HUB_EDGES", 2)
+    lines = ["N0,A,9", "N0,B,1", "B,A,1", "B,C,3", "N0,C,4", "N0,D,2", "D,C,2", "C,E,1", "A,E,1", "E,N0,1"]
+    found = G.best_routes_by_hops(spark, dedup(spark, lines), "N0", str(tmp_path / "w")).collect()
+    assert {(r.node, r.hops, r.distance, "".join(r.path[1:])) for r in found if r.node != "N0"} == {
+        ("A", 1, 9, "A"), ("A", 2, 2, "BA"), ("B", 1, 1, "B"), ("C", 1, 4, "C"), ("D", 1, 2, "D"),
+        ("E", 2, 5, "CE"), ("E", 3, 3, "BAE")}
+    with pytest.raises(G.NegativeCycleError):
+        G.best_routes_by_hops(spark, dedup(spark, ["N0,A,1", "A,B,-2", "B,A,1"]), "N0", str(tmp_path / "v"))

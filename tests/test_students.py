@@ -2,7 +2,7 @@
 import os
 
 from support import raw_lines
-from quarry.plans.students import merge_students_marks, report_lines, student_marks_job
+from quarry.plans.students import match_stray_marks, merge_students_marks, report_lines, student_marks_job
 from quarry.sources.layouts import MARKS, STUDENTS, typed_rows
 
 
@@ -44,3 +44,11 @@ def test_union_inputs_gives_one_record_shape(spark):
     rows = sorted(tuple(r) for r in union_inputs(
         students, marks, {"name": "", "assign_1": -1, "assign_2": -1}).collect())
     assert rows == [("1", "", 70, 80), ("1", "Ann", -1, -1), ("2", "", 5, 6)]
+
+
+def test_stray_marks_find_the_student_meant(spark):
+    students = typed_rows(raw_lines(spark, ["Ab1,Ann", "x,Bo", "X,Cy", "q,Di", "ÉA,Ed"]), STUDENTS)
+    marks = typed_rows(raw_lines(spark, ["\u2003ab1\xa0,1,2", " x,3,4", "q,5,6", "Q,7,8", "Q,9,9", "éa,1,1", "zz,0,0"]), MARKS)
+    rows = {tuple(r) for r in match_stray_marks(students, marks).collect()}
+    assert rows == {("\u2003ab1\xa0", "Ab1", 1, False, 1, 2), (" x", None, 2, None, 3, 4), ("Q", "q", 1, True, 9, 9),
+                    ("éa", "ÉA", 1, False, 1, 1), ("zz", None, 0, None, 0, 0)}
