@@ -26,8 +26,8 @@ UNKNOWN = "und"
 HIDDEN = 12
 #: Longer words are read in stretches of so many bytes.
 STRETCH = 24
-#: Labelled documents of each language that the network learns from, and characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 400, 500
+#: Labelled documents of each language that the network learns from, and words drawn from each.
+SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 80
 STEPS, BATCH, LEARNING_RATE = 1500, 256, 0.01
 #: Words that the network reads at a time.
 BLOCK = 2048
@@ -222,8 +222,8 @@ def is_held_out(doc_id: Column) -> Column:
 def learn(docs: DataFrame) -> Network | None:
     """Train on up to SAMPLE_DOCUMENTS documents of each language; None if none has one.
 
-    The sample is those with the smallest hashes of doc_id, and of a long text
-    a stretch at a hashed place.
+    The sample is those with the smallest hashes of doc_id. The network reads words on
+    their own, so SAMPLE_WORDS of them, drawn from all over the text, stand for a document.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -232,10 +232,10 @@ def learn(docs: DataFrame) -> Network | None:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     limit = F.coalesce(*(F.when(F.col("lang") == name, F.lit(1_500_000 * SAMPLE_DOCUMENTS // count + 1))
                          for name, count in counts.items()))
-    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    words = F.transform(F.split("text", r"\s+"), lambda word, at: F.struct(F.xxhash64(word, at).alias("draw"), word.alias("word")))
+    drawn = F.slice(F.array_sort(words), 1, SAMPLE_WORDS)["word"]
     sample = sorted(labelled.where(draw < limit).select(
-        "lang", draw.alias("draw"), "doc_id",
-        F.substring("text", start.cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+        "lang", draw.alias("draw"), "doc_id", F.array_join(drawn, " ").alias("text")).collect())
     chosen = [row for name in counts for row in [r for r in sample if r["lang"] == name][:SAMPLE_DOCUMENTS]]
     return train([row["text"] for row in chosen], [row["lang"] for row in chosen])
 
