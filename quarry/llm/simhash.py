@@ -102,12 +102,17 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     ``fingerprints`` has distinct values in a column ``fingerprint``. Two
     values that far apart are linked directly or through a third one that is
     within two bits of both, so components are those of all such pairs.
+
+    A fingerprint has up to 33 cells, far more than its size lets Spark expect. So the
+    fingerprints are spread over all tasks first, and the cells are never broadcast.
     """
-    cells = (fingerprints.select("fingerprint", F.explode(_cells(grid_point(F.col("fingerprint")))).alias("at"))
+    n_parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(n_parts, F.hash("fingerprint"))
+    cells = (spread.select("fingerprint", F.explode(_cells(grid_point(F.col("fingerprint")))).alias("at"))
              .where("at IS NOT NULL").select("fingerprint", "at.cell", "at.segment"))
     shared = (cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
               .where("low < high").select("cell").hint("rebalance"))
-    met = cells.join(shared, "cell")
+    met = cells.hint("merge").join(shared, "cell")
     flipped = [F.col("fingerprint").bitwiseXOR(F.call_function(
         "shiftleft", F.lit(1).cast("bigint"), F.col("segment") * 4 + k)) for k in range(4)]
     between = met.select("fingerprint", "cell", F.explode(

@@ -70,6 +70,12 @@ def test_links_match_all_pairs(spark):
     assert groups((row.a, row.b) for row in links) == groups(near)
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).withColumnRenamed("id", "fingerprint").write.parquet(str(tmp_path / "fingerprints"))
+    links = simhash.near_links(spark.read.parquet(str(tmp_path / "fingerprints")))
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = simhash.near_duplicates(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
