@@ -8,6 +8,7 @@ import string
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from quarry.llm import cross_entropy, language, pieces, secret_scan, token_files, toxicity
+from quarry.session import checkpoint_root
 
 # Made-up texts: null, empty, blanks only, markers, no letters, repeated rows and a long text.
 ODD = [None, "", "  \n ", "a▁ b ", "  two  blanks ", "12 !?", "One two\tthree <s> É\u0301", "One two\tthree <s> É\u0301",
@@ -177,6 +179,24 @@ def test_losses_match_plain_counting(spark, odd, monkeypatch, frequent):
     assert cross_entropy.score(odd.limit(0)).count() == 0
 
 
+def test_losses_do_not_depend_on_blocks_and_stage_less_than_the_text(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select(
+        "doc_id", "text", (F.col("doc_id") % 3 == 0).alias("in_target"))
+
+    def losses(rows):
+        return {row.doc_id: (row.loss_target, row.loss_background) for row in cross_entropy.score(rows).collect()}
+
+    def staged():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("*") if f.is_file())
+
+    before, whole = staged(), losses(docs.coalesce(1))
+    assert staged() - before < docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    monkeypatch.setattr(cross_entropy, "RANGE_WORDS", 1_000)
+    dealt = losses(docs.repartition(5))
+    assert dealt.keys() == whole.keys() and len(whole) == docs.count()
+    assert all(np.allclose(dealt[k], whole[k], rtol=1e-9) for k in whole)
+
+
 def test_digests_of_the_piece_query(spark, data_root):
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces.load_model())
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
