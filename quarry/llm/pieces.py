@@ -73,6 +73,20 @@ def _segmenter(processor: sentencepiece.SentencePieceProcessor) -> Callable[[lis
     return lambda texts: table.lay_out(marked_words(t) for t in texts)
 
 
+def encoded_slices(batches: Iterator[pa.Array], model: bytes) -> Iterator[pa.StructArray]:
+    """(ids, decoded) of every text, handed over slice by slice.
+
+    A batch may hold many long texts; its results are never all in memory.
+    """
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    segment = _segmenter(processor)
+    for texts in batches:
+        for group in slices(texts):
+            ids = segment(group)
+            decoded = pa.array([processor.decode(one.as_py()) or "" for one in ids], pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of each whole text and the text they decode to, ``struct<ids: array<int>,
     decoded: string>``; null and empty texts have no ids and decode to an empty text.
@@ -82,14 +96,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        segment = _segmenter(processor)
-        for texts in batches:
-            lists, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-            for group in slices(texts):
-                lists.append(segment(group))
-                decoded.append(pa.array([processor.decode(ids.as_py()) or "" for ids in lists[-1]], pa.string()))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(decoded)], ["ids", "decoded"])
+        yield from encoded_slices(batches, model)
 
     # Spark may repeat a deterministic function for each use of its column.
     return piece_ids.asNondeterministic()(text)

@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -44,6 +45,14 @@ def test_pieces_equal_the_library(spark):
         assert row.decoded == row.again == library.decode(row.ids)
 
 
+def test_pieces_of_a_batch_are_handed_over_in_slices():
+    texts = [None, *["lorem ipsum " * 50_000] * 4, ""]
+    parts = list(pieces.encoded_slices(iter([pa.array(texts)]), pieces.load_model()))
+    assert [len(part) for part in parts] == [3, 2, 1]
+    assert [text for part in parts for text in part.field("decoded").to_pylist()] == [
+        text or "" for text in texts]
+
+
 def test_token_files_keep_ids_and_positions(spark, odd, tmp_path):
     tokenizer = token_files.load_tokenizer()
     library = tokenizers.Tokenizer.from_str(tokenizer)
