@@ -10,9 +10,12 @@ the ids of the rest.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import tokenizers
@@ -35,6 +38,18 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
     "maxRecordsPerFile": "0",
 }
+#: Letters in every version of Unicode, with a lower case of one character and no other composed form.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-žЀ-џ一-龥"
+#: The steps of a tokenizer that cuts texts of LETTERS, printable ASCII characters and
+#: white space into the same pieces as PIECES does once they are in lower case.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
+OTHER_CHARACTER = re.compile(rf"[^\t-\r -~{LETTERS}]")
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -51,6 +66,50 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer: str) -> tuple[Callable[[str], list[str]], Callable[[list[str]], list[list[int]]]]:
+    """(cut, ids_of): the chunks of a text, and the ids of each of many chunks.
+
+    The ids of a text are those of its chunks in order. The smaller the chunks, the
+    more often they repeat: a word recurs with other punctuation and case. So a text
+    is cut into the tokenizer's own pieces, which go straight to its model. A text
+    with characters outside LETTERS and ASCII, or with a special token, is cut into
+    words, as are all texts if the tokenizer takes other steps, and is left whole if
+    words depend on each other. A worker loads the tokenizer once for all its tasks.
+    """
+    model = tokenizers.Tokenizer.from_str(tokenizer)
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        return [e.ids for e in model.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    apart = encode(["a b", "a", "b"])
+    coarse = words_of if apart[0] == apart[1] + apart[2] else lambda text: [text]
+    settings = json.loads(tokenizer)
+    special = settings.get("added_tokens", [])
+    if (settings.get("normalizer"), settings.get("pre_tokenizer")) != (NORMALIZER, PRE_TOKENIZER) or \
+            settings.get("truncation") or settings.get("padding") or any(t["normalized"] for t in special):
+        return coarse, encode
+    special = [t["content"] for t in special]
+    # The model spells each byte of a letter outside ASCII as a character of its own.
+    spell, merge = model.pre_tokenizer[1].pre_tokenize_str, model.model.tokenize
+    spelt = {}
+    for letter in map(chr, [*range(0x80, 0x800), *range(0x1000, 0xD000, 0x1000)]):
+        spelt.update(zip(letter.encode(), spell(letter)[0][0]))
+
+    def cut(text: str) -> list[str]:
+        if OTHER_CHARACTER.search(text) or any(s in text for s in special):
+            return coarse(text)
+        return PIECES.findall(text.lower())
+
+    def ids_of(chunks: list[str]) -> list[list[int]]:
+        pieces = [c.isalpha() and c == c.lower() and (c.isascii() or not OTHER_CHARACTER.search(c)) for c in chunks]
+        rest = iter(encode([c for c, piece in zip(chunks, pieces) if not piece]))
+        return [[t.id for t in merge(c if c.isascii() else c.encode().decode("latin-1").translate(spelt))]
+                if piece else next(rest) for c, piece in zip(chunks, pieces)]
+
+    return cut, ids_of
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode every whole text and write its ids, closed by ``end_id``, to ``path``.
 
@@ -61,13 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = tokenizers.Tokenizer.from_str(tokenizer)
-
-        def ids_of(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-
-        apart = ids_of(["a b", "a", "b"])
-        by_word = apart[0] == apart[1] + apart[2]
+        cut, ids_of = chunk_encoder(tokenizer)
         end = object()
         table = ListTable(lambda chunks: [[end_id] if c is end else ids for c, ids in zip(
             chunks, ids_of(["" if c is end else c for c in chunks]))])
@@ -75,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         for batch in batches:
             done = 0
             for group in slices(batch.column("text")):
-                ids = table.lay_out([*(words_of(t) if by_word else [t]), end] for t in group)
+                ids = table.lay_out([*cut(t), end] for t in group)
                 sizes = ids.value_lengths().to_pylist()
                 starts = []
                 for size in sizes:

@@ -53,6 +53,17 @@ def test_pieces_of_a_batch_are_handed_over_in_slices():
         text or "" for text in texts]
 
 
+def test_words_share_their_pieces_and_keep_the_ids_of_the_library():
+    tokenizer = token_files.load_tokenizer()
+    library = tokenizers.Tokenizer.from_str(tokenizer)
+    cut, ids_of = token_files.chunk_encoder(tokenizer)
+    assert set(cut("Word, word! (WORD)\n")) == {"word", ",", "!", "(", ")"}
+    # Texts made up for this test.
+    for text in ["", "It's 42°, they'RE 'sure'...", "Élan ÀÉ straße--x_1\t中文字 Жук", "e\u0301a \u0130I\u03a3 a\u00a0b ½",
+                 "A<|endoftext|>b c", "\u0301x 'S''ll\x0b\x0c\r\n\x1fq"]:
+        assert [i for ids in ids_of(cut(text)) for i in ids] == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_keep_ids_and_positions(spark, odd, tmp_path):
     tokenizer = token_files.load_tokenizer()
     library = tokenizers.Tokenizer.from_str(tokenizer)
